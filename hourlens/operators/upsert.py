@@ -1,0 +1,75 @@
+"""Batch-wise merge of observations into a current table keyed by station and hour.
+
+The winner of a key is the row with the highest export revision, then the
+highest line number, then the greatest file name.  That is a maximum over a
+total order, so merging is associative, commutative and idempotent: any batch
+order or size gives the same table, and applying a batch twice changes
+nothing.
+
+Every merge writes a new version folder; a version becomes current only once
+a row naming it is appended to the ``_log`` table after the write finished.
+A restarted run reads the log, skips batches already applied and continues
+from the last committed version, so no batch is lost or applied twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from hourlens.operators.stations import MEASUREMENT_COLUMNS, with_revision
+
+TABLE_COLUMNS = ["climate_id", "obs_time", "file", "line_no", "revision",
+                 *MEASUREMENT_COLUMNS, "weather"]
+LOG_SCHEMA = "version int, batch_id int"
+
+
+def merge_rows(rows: DataFrame) -> DataFrame:
+    """Reduce rows of the table schema to one winner per (climate_id, obs_time)."""
+    payload = [c for c in TABLE_COLUMNS if c not in ("climate_id", "obs_time")]
+    order = F.struct("revision", "line_no", "file")
+    best = rows.groupBy("climate_id", "obs_time").agg(
+        F.max_by(F.struct(*payload), order).alias("w"))
+    return best.select("climate_id", "obs_time", *[F.col(f"w.{c}").alias(c) for c in payload])
+
+
+def read_log(spark: SparkSession, out_dir: str) -> list[tuple[int, int]]:
+    """Committed (version, batch_id) pairs; empty when nothing is committed."""
+    try:
+        log = spark.read.schema(LOG_SCHEMA).json(f"{out_dir}/_log")
+        return [(r.version, r.batch_id) for r in log.collect()]
+    except AnalysisException:
+        return []
+
+
+def merge_batch(spark: SparkSession, current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    rows = with_revision(batch).select(*TABLE_COLUMNS)
+    if current is not None:
+        rows = current.select(*TABLE_COLUMNS).unionByName(rows)
+    return merge_rows(rows)
+
+
+def merge_batches(spark: SparkSession, observations: DataFrame, out_dir: str) -> DataFrame:
+    """Merge ``observations`` (with a ``batch_id`` column) batch by batch.
+
+    Returns the current table after the last batch.
+    """
+    log = read_log(spark, out_dir)
+    applied = {b for _, b in log}
+    version = max((v for v, _ in log), default=0)
+    batch_ids = sorted(r.batch_id for r in observations.select("batch_id").distinct().collect())
+    for batch_id in batch_ids:
+        if batch_id in applied:
+            continue
+        current = spark.read.parquet(f"{out_dir}/v{version}") if version else None
+        merged = merge_batch(spark, current, observations.where(F.col("batch_id") == batch_id)
+                             .drop("batch_id"))
+        version += 1
+        merged.write.mode("overwrite").parquet(f"{out_dir}/v{version}")
+        spark.createDataFrame([(version, batch_id)], LOG_SCHEMA) \
+            .write.mode("append").json(f"{out_dir}/_log")
+        applied.add(batch_id)
+    if not version:
+        return merge_batch(spark, None, observations.drop("batch_id").limit(0))
+    return spark.read.parquet(f"{out_dir}/v{version}")
