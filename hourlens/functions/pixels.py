@@ -22,13 +22,25 @@ def valid_image(image: Column) -> Column:
         F.lit(False))
 
 
+def _hex_byte(text: Column, pos: int) -> Column:
+    """Value of the two hex digits of ``text`` starting at 1-based ``pos``."""
+    hi = F.instr(F.lit(_HEX_DIGITS), F.substring(text, pos, 1)) - 1
+    lo = F.instr(F.lit(_HEX_DIGITS), F.substring(text, pos + 1, 1)) - 1
+    return hi * 16 + lo
+
+
 def byte_values(data: Column) -> Column:
     """``array<int>`` of the bytes of a binary column, each 0-255."""
-    def value(pair: Column) -> Column:
-        hi = F.instr(F.lit(_HEX_DIGITS), F.substring(pair, 1, 1)) - 1
-        lo = F.instr(F.lit(_HEX_DIGITS), F.substring(pair, 2, 1)) - 1
-        return (hi * 16 + lo).cast("int")
-    return F.transform(F.regexp_extract_all(F.hex(data), F.lit(".."), 0), value)
+    return F.transform(F.regexp_extract_all(F.hex(data), F.lit(".."), 0),
+                       lambda pair: _hex_byte(pair, 1).cast("int"))
+
+
+def luma_values(data: Column) -> Column:
+    """Integer luma of B, G, R byte triples, read in one pass over the bytes."""
+    def luma(triple: Column) -> Column:
+        b, g, r = _hex_byte(triple, 1), _hex_byte(triple, 3), _hex_byte(triple, 5)
+        return F.floor((r * 299 + g * 587 + b * 114 + 500) / 1000).cast("int")
+    return F.transform(F.regexp_extract_all(F.hex(data), F.lit("[0-9A-F]{6}"), 0), luma)
 
 
 def color_values(image: Column) -> Column:
@@ -54,8 +66,8 @@ def grey_from_color(color: Column) -> Column:
 
 def grey_values(image: Column) -> Column:
     """One grey value per pixel; a one-channel image keeps its bytes."""
-    values = byte_values(image["data"])
-    return F.when(image["nChannels"] == 1, values).otherwise(grey_from_color(values))
+    return F.when(image["nChannels"] == 1, byte_values(image["data"])).otherwise(
+        luma_values(image["data"]))
 
 
 def array_mean(values: Column) -> Column:
