@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field, preceded by the start of the line or a comma: either a
-# double-quoted field (doubled quotes escape a quote; a field left open at the
-# end of a truncated line runs to the end) or unquoted text up to the next
-# comma.
-CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"?|[^,]*)'
+# One CSV field after its separating comma (the line is prefixed with one):
+# either a double-quoted field (doubled quotes escape a quote; a field left
+# open at the end of a truncated line runs to the end) or unquoted text up to
+# the next comma.
+CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"?|[^,]*)'
 
 
 def strip_line(line: Column) -> Column:
@@ -29,7 +29,7 @@ def csv_fields(line: Column) -> Column:
     An empty line has no fields.
     """
     return F.when(line == "", F.array().cast("array<string>")).otherwise(
-        F.regexp_extract_all(line, F.lit(CSV_FIELD_PATTERN), 1))
+        F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), 1))
 
 
 def unquote(field: Column) -> Column:

@@ -14,6 +14,8 @@ from the last committed version, so no batch is lost or applied twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -43,7 +45,39 @@ def read_log(spark: SparkSession, out_dir: str) -> list[tuple[int, int]]:
         return []
 
 
-def merge_batch(spark: SparkSession, current: DataFrame | None, batch: DataFrame) -> DataFrame:
+def current_version(spark: SparkSession, out_dir: str) -> tuple[int, set[int]]:
+    log = read_log(spark, out_dir)
+    return max((v for v, _ in log), default=0), {b for _, b in log}
+
+
+def read_version(spark: SparkSession, out_dir: str, version: int) -> DataFrame | None:
+    return spark.read.parquet(f"{out_dir}/v{version}") if version else None
+
+
+def apply_batch(spark: SparkSession, out_dir: str, batch_id: int, batch: DataFrame,
+                merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> int:
+    """Merge one batch into the versioned table at ``out_dir`` exactly once.
+
+    A batch already named in the log is skipped, so replays after a failure
+    change nothing.  Returns the current version afterwards.
+    """
+    version, applied = current_version(spark, out_dir)
+    if batch_id in applied:
+        return version
+    merged = merge(read_version(spark, out_dir, version), batch)
+    version += 1
+    merged.write.mode("overwrite").parquet(f"{out_dir}/v{version}")
+    spark.createDataFrame([(version, int(batch_id))], LOG_SCHEMA) \
+        .write.mode("append").json(f"{out_dir}/_log")
+    return version
+
+
+def latest_table(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    version, _ = current_version(spark, out_dir)
+    return read_version(spark, out_dir, version)
+
+
+def merge_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     rows = with_revision(batch).select(*TABLE_COLUMNS)
     if current is not None:
         rows = current.select(*TABLE_COLUMNS).unionByName(rows)
@@ -55,21 +89,11 @@ def merge_batches(spark: SparkSession, observations: DataFrame, out_dir: str) ->
 
     Returns the current table after the last batch.
     """
-    log = read_log(spark, out_dir)
-    applied = {b for _, b in log}
-    version = max((v for v, _ in log), default=0)
     batch_ids = sorted(r.batch_id for r in observations.select("batch_id").distinct().collect())
     for batch_id in batch_ids:
-        if batch_id in applied:
-            continue
-        current = spark.read.parquet(f"{out_dir}/v{version}") if version else None
-        merged = merge_batch(spark, current, observations.where(F.col("batch_id") == batch_id)
-                             .drop("batch_id"))
-        version += 1
-        merged.write.mode("overwrite").parquet(f"{out_dir}/v{version}")
-        spark.createDataFrame([(version, batch_id)], LOG_SCHEMA) \
-            .write.mode("append").json(f"{out_dir}/_log")
-        applied.add(batch_id)
-    if not version:
-        return merge_batch(spark, None, observations.drop("batch_id").limit(0))
-    return spark.read.parquet(f"{out_dir}/v{version}")
+        batch = observations.where(F.col("batch_id") == batch_id).drop("batch_id")
+        apply_batch(spark, out_dir, batch_id, batch, merge_batch)
+    table = latest_table(spark, out_dir)
+    if table is None:
+        return merge_batch(None, observations.drop("batch_id").limit(0))
+    return table
