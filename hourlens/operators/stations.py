@@ -97,12 +97,15 @@ def data_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     return join_small(body, files.select("file", "climate_id", "layout_ok"), "file", "inner")
 
 
-def station_data_rows(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
+def station_data_rows(lines: DataFrame, files: DataFrame | None = None,
+                      body: DataFrame | None = None) -> DataFrame:
     """Every 25-field data line of valid files as named text fields.
 
-    Empty fields are NULL; unobserved (``NA``) hours are kept.
+    Empty fields are NULL; unobserved (``NA``) hours are kept.  ``body`` is
+    an already computed ``data_lines`` result to reuse.
     """
-    rows = data_lines(lines, files).where(F.col("layout_ok") & (F.col("n_fields") == 25))
+    body = body if body is not None else data_lines(lines, files)
+    rows = body.where(F.col("layout_ok") & (F.col("n_fields") == 25))
     fields = [empty_to_null(nth(F.col("values"), i + 1)).alias(name)
               for i, name in enumerate(RAW_FIELDS)]
     return rows.select("file", "line_no", "climate_id", *fields)
@@ -132,23 +135,26 @@ def typed_observations(rows: DataFrame) -> DataFrame:
     )
 
 
-def clean_observations(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
+def clean_observations(lines: DataFrame, files: DataFrame | None = None,
+                       body: DataFrame | None = None) -> DataFrame:
     """Station lines to the cleaned observation table (one row per kept line)."""
-    return typed_observations(station_data_rows(lines, files))
+    return typed_observations(station_data_rows(lines, files, body))
 
 
-def quarantine(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
+def quarantine(lines: DataFrame, files: DataFrame | None = None,
+               body: DataFrame | None = None) -> DataFrame:
     """Files and lines that do not fit the export layout, with the reason.
 
     Whole files appear with a NULL ``line_no``.
     """
     if files is None:
         files = export_files(lines)
+    body = body if body is not None else data_lines(lines, files)
     bad_files = files.where(~F.col("layout_ok")).select(
         "file", F.lit(None).cast("int").alias("line_no"),
         F.when(F.col("has_header"), F.lit("header differs from the normal layout"))
          .otherwise(F.lit("no header line")).alias("reason"))
-    bad_lines = (data_lines(lines, files)
+    bad_lines = (body
                  .where(F.col("layout_ok") & (F.col("n_fields") != 25))
                  .select("file", "line_no",
                          F.format_string("%d fields instead of 25", F.col("n_fields"))

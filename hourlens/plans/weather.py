@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from hourlens.functions.labels import is_wet, weather_label
 from hourlens.functions.sensors import SENSOR_COLUMNS, sensor_array
 from hourlens.functions.text import strip_line
-from hourlens.functions.timekeys import (hours_between, minute_text, parse_minute_time,
+from hourlens.functions.timekeys import (hour_floor, hours_between, minute_text,
+                                         parse_minute_time,
                                          split_bucket, split_side)
 from hourlens.operators import stations as st
 from hourlens.session import work_dir
@@ -44,10 +45,12 @@ def clean_weather_exports(spark: SparkSession, tables_dir: str,
     out_dir = out_dir or work_dir(spark, "clean_weather_exports")
     lines = _lines(spark, tables_dir)
     export = st.export_files(lines).persist()
-    files.write_table(st.quarantine(lines, export), f"{out_dir}/quarantine")
-    obs = files.write_and_reload(spark, st.clean_observations(lines, export),
+    body = st.data_lines(lines, export).persist()
+    files.write_table(st.quarantine(lines, export, body), f"{out_dir}/quarantine")
+    obs = files.write_and_reload(spark, st.clean_observations(lines, export, body),
                                  f"{out_dir}/observations")
     files.write_csv(obs, f"{out_dir}/csv")
+    body.unpersist()
     export.unpersist()
     return obs
 
@@ -228,7 +231,8 @@ def hour_gaps(hours: DataFrame, key: str) -> DataFrame:
 def station_hour_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station, hours between its first and last export hour with no data line."""
     rows = station_data_rows(spark, tables_dir)
-    hours = rows.select("climate_id", parse_minute_time(F.col("date_time")).alias("hour"))
+    hours = rows.select("climate_id",
+                        hour_floor(parse_minute_time(F.col("date_time"))).alias("hour"))
     gaps = hour_gaps(hours, "climate_id")
     return gaps.select("climate_id", "first_time", "last_time", "n_expected", "n_present",
                        "n_missing", "longest_gap_hours")

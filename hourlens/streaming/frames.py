@@ -19,6 +19,7 @@ from hourlens.functions.pixels import color_values, valid_image
 from hourlens.functions.timekeys import add_hours
 from hourlens.operators import frames as fr
 from hourlens.operators import models as ml
+from hourlens.operators.joins import fits_broadcast
 from hourlens.operators.tides import clean_tides
 from hourlens.operators.upsert import apply_batch, latest_table
 
@@ -122,13 +123,22 @@ def latest_state_merge(payload: list[str]):
     return merge
 
 
-def framed(batch: DataFrame, cameras: DataFrame) -> DataFrame:
+def registry(cameras: DataFrame) -> tuple[DataFrame, bool]:
+    """The registry columns the streams need, persisted, and whether it fits a broadcast.
+
+    The size is measured once per stream, not once per micro-batch.
+    """
+    reg = cameras.select("camera_id", "climate_id", "tide_gauge").persist()
+    return reg, fits_broadcast(reg)
+
+
+def framed(batch: DataFrame, reg: DataFrame, small: bool) -> DataFrame:
     """Deliveries with frame keys, validity and their registry entry (left join)."""
     keyed = batch.select("path", "camera_id", "modified_at", "image",
                          *fr.name_keys(F.col("path")),
                          valid_image(F.col("image")).alias("valid"))
-    reg = cameras.select("camera_id", "climate_id", "tide_gauge")
-    return keyed.join(F.broadcast(reg), "camera_id", "left") \
+    side = F.broadcast(reg) if small else reg
+    return keyed.join(side, "camera_id", "left") \
         .withColumn("registered", F.col("climate_id").isNotNull())
 
 
@@ -147,10 +157,11 @@ def pair_frame_stream(spark: SparkSession, source_dir: str, observations: DataFr
     every micro-batch.
     """
     hours = fr.observed_hours(observations).withColumn("observed", F.lit(True)).persist()
-    cams = cameras.persist()
+    hours_side = F.broadcast(hours) if fits_broadcast(hours) else hours
+    reg, small = registry(cameras)
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        rows = framed(df, cams).join(hours, ["climate_id", "obs_time"], "left")
+        rows = framed(df, reg, small).join(hours_side, ["climate_id", "obs_time"], "left")
         keep = (F.col("valid") & F.col("registered") & F.col("obs_time").isNotNull()
                 & F.coalesce(F.col("observed"), F.lit(False)))
         rows = rows.select(
@@ -176,10 +187,10 @@ def score_frame_stream(spark: SparkSession, source_dir: str, model: Model, camer
                        max_files_per_trigger: int | None = None,
                        stop_after_batches: int | None = None) -> DataFrame | None:
     """Score each path's latest delivery with a fitted weather model, once per path."""
-    cams = cameras.persist()
+    reg, small = registry(cameras)
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        rows = framed(df, cams)
+        rows = framed(df, reg, small)
         keep = (F.col("valid") & F.col("registered") & F.col("obs_time").isNotNull()
                 & (F.col("image.width") == width) & (F.col("image.height") == height))
         rows = rows.withColumn("keep", keep).withColumn(
