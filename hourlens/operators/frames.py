@@ -109,6 +109,13 @@ def attach_pixels(keys: DataFrame, frames: DataFrame, kind: str = "color") -> Da
     """
     data = frames.select("src_file", "src_row", F.col("image").alias("img"))
     joined = join_small(data, keys, ["src_file", "src_row"], "inner")
+    # Unpacking is the heavy per-row step.  A table stored in few large row
+    # groups scans as fewer partitions than there are cores; spread the
+    # fetched rows first then.  Scans of large tables already have enough
+    # partitions and are left as they are.
+    cores = frames.sparkSession.sparkContext.defaultParallelism
+    if frames.rdd.getNumPartitions() < cores:
+        joined = joined.repartition(cores)
     pixels = color_values(F.col("img")) if kind == "color" else grey_values(F.col("img"))
     return joined.withColumn("pixels", pixels).drop("img")
 

@@ -51,7 +51,8 @@ def build_weather_examples(spark: SparkSession, tables_dir: str, kind: str = "co
                            observations: DataFrame | None = None,
                            with_sensors: bool = False) -> DataFrame:
     """Frame-observation pairs with weather class, pixel features and split side."""
-    obs = observations if observations is not None else wx.observations(spark, tables_dir)
+    # The observations feed both the hour filter and the pairing: parse them once.
+    obs = observations if observations is not None else wx.observations(spark, tables_dir).persist()
     keys = _small_frame_keys(spark, tables_dir, obs).select(
         "path", "climate_id", "obs_time", "src_file", "src_row")
     extra = SENSOR_COLUMNS if with_sensors else []

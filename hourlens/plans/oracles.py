@@ -259,6 +259,140 @@ u AS (SELECT path, camera_id,
 SELECT u.path, u.camera_id, u.folder, c.camera_id AS suggested_camera_id
 FROM u LEFT JOIN cameras c ON c.code = u.folder"""
 
+_RAW_FIELDS = ["date_time", "year", "month", "day", "time", "data_quality",
+               "temp", "temp_flag", "dew_point", "dew_point_flag", "rel_hum", "rel_hum_flag",
+               "wind_dir", "wind_dir_flag", "wind_spd", "wind_spd_flag",
+               "visibility", "visibility_flag", "stn_press", "stn_press_flag",
+               "hmdx", "hmdx_flag", "wind_chill", "wind_chill_flag", "weather"]
+
+STATION_DATA_ROWS_SQL = f"""WITH {STATION_ROWS_CTE}
+SELECT file, line_no, climate_id,
+       {", ".join(f"nullif(v[{i + 1}], '') AS {n}" for i, n in enumerate(_RAW_FIELDS))}
+FROM st_rows"""
+
+STATION_EXPORT_METADATA_SQL = f"""WITH {STATION_ROWS_CTE}
+SELECT file, line_no,
+       CASE WHEN line_no <= 8 THEN 'station' WHEN line_no = 9 THEN 'note'
+            WHEN line_no BETWEEN 11 AND 15 THEN 'legend' END AS section,
+       CASE WHEN line_no = 9 THEN NULL ELSE v[1] END AS key,
+       CASE WHEN line_no = 9 THEN v[1] ELSE v[2] END AS value
+FROM st_parsed
+WHERE line_no <= 16 AND len(v) > 0 AND NOT (len(v) = 1 AND v[1] = 'Legend')"""
+
+STATION_EXPORT_AUDIT_SQL = f"""WITH {STATION_ROWS_CTE},
+cnt AS (SELECT file, count(*) AS n_lines,
+               count(*) FILTER (WHERE line_no > 17 AND text <> '') AS n_data
+        FROM st_parsed GROUP BY file),
+w AS (SELECT file, count(*) FILTER (WHERE len(v) <> 25) AS n_bad_width,
+             count(*) FILTER (WHERE len(v) = 25 AND (nullif(v[25], '') IS NULL OR v[25] = 'NA'))
+               AS n_unobserved
+      FROM st_parsed WHERE line_no > 17 AND text <> '' GROUP BY file),
+k AS (SELECT file, count(*) AS n_kept, min(obs_time) AS first_time, max(obs_time) AS last_time
+      FROM st_obs GROUP BY file)
+SELECT cnt.file, f.climate_id, n_lines, n_data, coalesce(f.layout_ok, false) AS layout_ok,
+       coalesce(n_bad_width, 0) AS n_bad_width, coalesce(n_unobserved, 0) AS n_unobserved,
+       CASE WHEN coalesce(f.layout_ok, false) THEN coalesce(n_kept, 0) ELSE 0 END AS n_kept,
+       first_time, last_time
+FROM cnt LEFT JOIN st_files f USING (file) LEFT JOIN w USING (file) LEFT JOIN k USING (file)"""
+
+_MEASURE_POS = [("temp", 7), ("dew_point", 9), ("rel_hum", 11), ("wind_dir", 13),
+                ("wind_spd", 15), ("visibility", 17), ("stn_press", 19), ("hmdx", 21),
+                ("wind_chill", 23)]
+
+WEATHER_FLAG_SUMMARY_SQL = f"""WITH {STATION_ROWS_CTE},
+m AS (SELECT climate_id, unnest([{", ".join(
+    f"{{'m': '{n}', 'f': nullif(v[{i + 1}], ''), 'x': nullif(v[{i}], '')}}"
+    for n, i in _MEASURE_POS)}]) AS s FROM st_rows)
+SELECT climate_id, s.m AS measurement, s.f AS flag, count(*) AS n,
+       count(*) FILTER (WHERE s.x IS NULL) AS n_missing_value
+FROM m GROUP BY ALL"""
+
+STATION_HOUR_GAPS_SQL = f"""WITH {STATION_ROWS_CTE},
+h AS (SELECT DISTINCT climate_id,
+             date_trunc('hour', CASE WHEN regexp_full_match(v[1], '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}')
+                                     THEN try_cast(v[1] AS TIMESTAMP) END) AS hour
+      FROM st_rows),
+g AS (SELECT climate_id, hour,
+             date_diff('hour', lag(hour) OVER (PARTITION BY climate_id ORDER BY hour), hour) - 1
+               AS gap
+      FROM h WHERE hour IS NOT NULL)
+SELECT climate_id, min(hour) AS first_time, max(hour) AS last_time,
+       date_diff('hour', min(hour), max(hour)) + 1 AS n_expected, count(*) AS n_present,
+       date_diff('hour', min(hour), max(hour)) + 1 - count(*) AS n_missing,
+       greatest(coalesce(max(gap), 0), 0) AS longest_gap_hours
+FROM g GROUP BY climate_id"""
+
+TIDE_HOUR_GAPS_SQL = f"""WITH {TIDE_CTE},
+t AS (SELECT station_id, obs_time, CAST(trunc(level) AS BIGINT) AS label FROM tide
+      WHERE obs_time IS NOT NULL AND minute(obs_time) = 0 AND second(obs_time) = 0)
+SELECT station_id, min(obs_time) AS first_time, max(obs_time) AS last_time,
+       date_diff('hour', min(obs_time), max(obs_time)) + 1 AS n_expected,
+       count(DISTINCT obs_time) AS n_present,
+       count(DISTINCT obs_time) FILTER (WHERE label IS NOT NULL) AS n_labelled,
+       date_diff('hour', min(obs_time), max(obs_time)) + 1 - count(DISTINCT obs_time) AS n_missing
+FROM t GROUP BY station_id"""
+
+TIDE_LABELS_JSON_ROUNDTRIP_SQL = f"""WITH {TIDE_CTE}
+SELECT CASE WHEN second(obs_time) = 0 THEN strftime(obs_time, '%Y-%m-%d %H:%M')
+            ELSE strftime(obs_time, '%Y-%m-%d %H:%M:%S') END AS date_time,
+       CAST(trunc(level) AS BIGINT) AS label
+FROM tide"""
+
+WEATHER_TIDE_COOCCURRENCE_SQL = f"""WITH {CURRENT_CTE}, {TIDE_CTE},
+pairs AS (SELECT DISTINCT climate_id, tide_gauge FROM cameras WHERE tide_gauge IS NOT NULL),
+w AS (SELECT c.climate_id, c.obs_time, {WEATHER_LABEL_SQL.format(w='c.weather')} AS wl,
+             p.tide_gauge
+      FROM cur c JOIN pairs p USING (climate_id)),
+t AS (SELECT DISTINCT station_id, obs_time, CAST(trunc(level) AS BIGINT) AS tl FROM tide
+      WHERE level IS NOT NULL AND obs_time IS NOT NULL),
+j AS (SELECT DISTINCT w.climate_id, w.obs_time, t.tl, w.wl
+      FROM w JOIN t ON t.station_id = w.tide_gauge AND t.obs_time = w.obs_time)
+SELECT wl AS weather_label, tl AS tide_label, count(*) AS n FROM j GROUP BY ALL"""
+
+# Latest delivery per path with its validity and frame times.
+LATEST_FRAME_CTE = r"""
+latest AS (
+  SELECT path, arg_max({'c': camera_id, 'i': image}, modified_at) AS l,
+         min(modified_at) AS first_modified_at
+  FROM camera_frames GROUP BY path),
+lf AS (
+  SELECT path, l.c AS camera_id, l.i AS image, first_modified_at,
+         coalesce(l.i.height > 0 AND l.i.width > 0
+                  AND octet_length(l.i.data) = l.i.height * l.i.width * l.i.nChannels, false)
+           AS valid,
+         try_strptime(regexp_extract(regexp_replace(regexp_extract(path, '([^/]*)$', 1),
+                                                    '\.[^.]*$', ''), '(\d{14})$', 1),
+                      '%Y%m%d%H%M%S') AS capture_time
+  FROM latest)
+"""
+
+FRAME_SHAPE_ANOMALIES_SQL = f"""WITH {LATEST_FRAME_CTE}
+SELECT * FROM (
+  SELECT lf.path, lf.camera_id,
+         CASE WHEN NOT valid THEN 'undecodable'
+              WHEN image.nChannels = 1 THEN 'grey'
+              WHEN image.width <> c.width OR image.height <> c.height
+                   OR image.nChannels <> c.channels THEN 'shape' END AS reason,
+         image.height AS height, image.width AS width, image.nChannels AS n_channels
+  FROM lf JOIN cameras c USING (camera_id))
+WHERE reason IS NOT NULL"""
+
+CAMERA_DAILY_FRAMES_SQL = f"""WITH {LATEST_FRAME_CTE}
+SELECT camera_id, CAST(capture_time AS DATE) AS day, count(*) AS n_frames,
+       count(*) FILTER (WHERE NOT valid) AS n_undecodable,
+       count(*) FILTER (WHERE valid AND image.nChannels = 1) AS n_grey,
+       count(*) FILTER (WHERE first_modified_at > capture_time + INTERVAL 24 HOUR) AS n_late
+FROM lf
+WHERE capture_time IS NOT NULL AND camera_id IN (SELECT camera_id FROM cameras)
+GROUP BY ALL"""
+
+FRAMES_WITHOUT_OBSERVATION_SQL = f"""WITH {STATION_ROWS_CTE}, {LATEST_FRAME_CTE}
+SELECT lf.path, lf.camera_id, c.climate_id, date_trunc('hour', lf.capture_time) AS obs_time
+FROM lf JOIN cameras c USING (camera_id)
+WHERE lf.valid AND lf.capture_time IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM st_obs o WHERE o.climate_id = c.climate_id
+                  AND o.obs_time = date_trunc('hour', lf.capture_time))"""
+
 ORACLE_SQL = {
     "clean_weather_exports": CLEAN_WEATHER_EXPORTS_SQL,
     "sensor_features": SENSOR_FEATURES_SQL,
@@ -279,4 +413,15 @@ ORACLE_SQL = {
     "late_frames": LATE_FRAMES_SQL,
     "duplicate_frames": DUPLICATE_FRAMES_SQL,
     "unregistered_frames": UNREGISTERED_FRAMES_SQL,
+    "station_data_rows": STATION_DATA_ROWS_SQL,
+    "station_export_metadata": STATION_EXPORT_METADATA_SQL,
+    "station_export_audit": STATION_EXPORT_AUDIT_SQL,
+    "weather_flag_summary": WEATHER_FLAG_SUMMARY_SQL,
+    "station_hour_gaps": STATION_HOUR_GAPS_SQL,
+    "tide_hour_gaps": TIDE_HOUR_GAPS_SQL,
+    "tide_labels_json_roundtrip": TIDE_LABELS_JSON_ROUNDTRIP_SQL,
+    "weather_tide_cooccurrence": WEATHER_TIDE_COOCCURRENCE_SQL,
+    "frame_shape_anomalies": FRAME_SHAPE_ANOMALIES_SQL,
+    "camera_daily_frames": CAMERA_DAILY_FRAMES_SQL,
+    "frames_without_observation": FRAMES_WITHOUT_OBSERVATION_SQL,
 }
