@@ -1,0 +1,46 @@
+"""Frame embeddings with a caller-supplied pretrained network (ONNX).
+
+The network file is shipped to the executors with ``SparkContext.addFile``;
+``predict_batch_udf`` loads it once per Python worker with ONNX Runtime and
+feeds it Arrow batches of frames, so inference runs where the frames are,
+``batch_size`` frames at a time.  Frames reach the network as an
+``N x 3 x H x W`` float tensor in R, G, B order scaled to [0, 1]; the
+network's output is flattened to one vector per frame.
+"""
+
+from __future__ import annotations
+
+import os
+
+import numpy as np
+from pyspark import SparkFiles
+from pyspark.ml.functions import predict_batch_udf
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def embed_frames(frames: DataFrame, model_path: str, height: int, width: int,
+                 batch_size: int = 64, pixels: str = "pixels",
+                 out: str = "embedding") -> DataFrame:
+    """Add ``out``: the network's output for each frame's colour ``pixels`` (B, G, R)."""
+    frames.sparkSession.sparkContext.addFile(model_path)
+    model_name = os.path.basename(model_path)
+
+    def make_predict_fn():
+        import onnxruntime as ort
+        session = ort.InferenceSession(SparkFiles.get(model_name),
+                                       providers=["CPUExecutionProvider"])
+        input_name = session.get_inputs()[0].name
+
+        def predict(x: np.ndarray) -> np.ndarray:
+            images = x.reshape(-1, height, width, 3)[..., ::-1]
+            tensor = np.ascontiguousarray(images.transpose(0, 3, 1, 2), dtype=np.float32) / 255.0
+            result = session.run(None, {input_name: tensor})[0]
+            return result.reshape(len(x), -1)
+        return predict
+
+    network = predict_batch_udf(make_predict_fn, return_type=T.ArrayType(T.FloatType()),
+                                batch_size=batch_size,
+                                input_tensor_shapes=[[height * width * 3]])
+    return frames.withColumn(out, network(F.col(pixels).cast("array<float>")))

@@ -441,3 +441,37 @@ def classify_histograms_naive_bayes(spark: SparkSession, tables_dir: str,
     ex = stored(spark, ex, f"{out_dir}/examples")
     return classify(spark, ex, "histogram", "naive_bayes", out_dir, ["file", "line_no"])
 
+
+
+# ---------------------------------------------------------------- transfer learning
+
+def frame_embeddings(spark: SparkSession, tables_dir: str, model_path: str,
+                     height: int = FRAME_HEIGHT, width: int = FRAME_WIDTH,
+                     batch_size: int = 64) -> DataFrame:
+    """Every usable frame of the network's input shape as an embedding vector."""
+    from hourlens.operators.embed import embed_frames
+    keys = frame_jobs.candidates(spark, tables_dir).where(
+        (F.col("width") == width) & (F.col("height") == height)).select(
+        "path", "camera_id", "obs_time", "src_file", "src_row")
+    with_px = fr.attach_pixels(keys, frame_jobs._frames(spark, tables_dir), "color")
+    embedded = embed_frames(with_px, model_path, height, width, batch_size)
+    return embedded.select("path", "camera_id", "obs_time", "embedding")
+
+
+def classify_weather_embeddings(spark: SparkSession, tables_dir: str, model_path: str,
+                                out_dir: str | None = None, height: int = FRAME_HEIGHT,
+                                width: int = FRAME_WIDTH) -> DataFrame:
+    """Weather class from network embeddings with elastic-net logistic regression.
+
+    The regression uses the transfer-learning settings: 20 iterations,
+    penalty 0.05, 30% L1.
+    """
+    from hourlens.operators.embed import embed_frames
+    out_dir = out_dir or work_dir(spark, "classify_weather_embeddings")
+    ex = build_weather_examples(spark, tables_dir)
+    embedded = embed_frames(ex, model_path, height, width, pixels="features") \
+        .withColumn("features", F.col("embedding").cast("array<double>")).drop("embedding")
+    ex = stored(spark, embedded, f"{out_dir}/examples")
+    return classify(spark, ex, "weather", "logistic", out_dir, WEATHER_KEYS,
+                    report_model="embedding_elastic_net", index_labels=False,
+                    max_iter=20, reg_param=0.05, elastic_net=0.3)
