@@ -41,6 +41,16 @@ def sf01() -> str:
     return os.path.join(tables_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def tables_dir(request) -> str:
+    """Table folders the restatements are checked on: a scale folder and the
+    small copy with NULLs, repeated rows and repeated keys."""
+    path = os.path.join(tables_root(), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{request.param} tables are not present")
+    return path
+
+
 def _norm(value):
     if isinstance(value, float):
         return None if math.isnan(value) else round(value, 6)

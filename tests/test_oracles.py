@@ -46,9 +46,9 @@ def test_every_oracle_has_a_job():
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_sql(spark, sf01, name):
-    got = JOBS[name](spark, sf01)
-    want = duckdb_rows(sf01, oracles.ORACLE_SQL[name])
+def test_job_matches_sql(spark, tables_dir, name):
+    got = JOBS[name](spark, tables_dir)
+    want = duckdb_rows(tables_dir, oracles.ORACLE_SQL[name])
     got_rows = [tuple(r) for r in got.collect()]
     assert len(got_rows) == len(want)
     assert as_multiset(got_rows) == as_multiset(want)
