@@ -77,7 +77,7 @@ def estimator(name: str, label_col: str = "label_d", features_col: str = "vec",
     if name == "random_forest":
         return RandomForestClassifier(numTrees=20, maxDepth=5, seed=1, **common)
     if name == "svm_ovr":
-        return OneVsRest(classifier=LinearSVC(maxIter=100), **common)
+        return OneVsRest(classifier=LinearSVC(maxIter=100), parallelism=4, **common)
     raise ValueError(f"unknown model {name}")
 
 
