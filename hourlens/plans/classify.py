@@ -59,7 +59,7 @@ def build_weather_examples(spark: SparkSession, tables_dir: str, kind: str = "co
     pairs = keys.join(obs.where(F.col("obs_time").isNotNull()).select(
         "climate_id", "obs_time", "file", "line_no", "weather", *extra),
         ["climate_id", "obs_time"], "inner")
-    with_px = fr.attach_pixels(pairs, frame_jobs._frames(spark, tables_dir), kind)
+    with_px = fr.attach_pixels(pairs, frame_jobs.frames_with_row_ids(spark, tables_dir), kind)
     features = F.col("pixels")
     if with_sensors:
         features = append_sensors(F.col("pixels"), sensor_array(SENSOR_COLUMNS))
@@ -78,7 +78,7 @@ def build_tide_examples(spark: SparkSession, tables_dir: str, kind: str = "color
     keys = _small_frame_keys(spark, tables_dir, obs).select(
         "path", "obs_time", "tide_gauge", "src_file", "src_row")
     pairs = frame_jobs.frames_tide_pairs(keys, labels.where(F.col("label").isNotNull()))
-    with_px = fr.attach_pixels(pairs, frame_jobs._frames(spark, tables_dir), kind)
+    with_px = fr.attach_pixels(pairs, frame_jobs.frames_with_row_ids(spark, tables_dir), kind)
     return with_px.select("path", "station_id", "obs_time", "label",
                           F.col("pixels").alias("features"),
                           hour_side(F.col("obs_time")).alias("side"))
@@ -453,7 +453,7 @@ def frame_embeddings(spark: SparkSession, tables_dir: str, model_path: str,
     keys = frame_jobs.candidates(spark, tables_dir).where(
         (F.col("width") == width) & (F.col("height") == height)).select(
         "path", "camera_id", "obs_time", "src_file", "src_row")
-    with_px = fr.attach_pixels(keys, frame_jobs._frames(spark, tables_dir), "color")
+    with_px = fr.attach_pixels(keys, frame_jobs.frames_with_row_ids(spark, tables_dir), "color")
     embedded = embed_frames(with_px, model_path, height, width, batch_size)
     return embedded.select("path", "camera_id", "obs_time", "embedding")
 

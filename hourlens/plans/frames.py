@@ -24,7 +24,8 @@ LATE_AFTER_HOURS = 24
 CAMS_PREFIX = "/data/cams/"
 
 
-def _frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+def frames_with_row_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The delivered frames with the physical identity of each row."""
     return fr.with_row_ids(tables.camera_frames(spark, tables_dir))
 
 
@@ -34,12 +35,12 @@ def _cameras(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per path: latest delivery, arrival times and frame keys."""
-    return fr.delivery_summary(_frames(spark, tables_dir))
+    return fr.delivery_summary(frames_with_row_ids(spark, tables_dir))
 
 
 def candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable frames: valid latest image, registered camera, a frame hour."""
-    return fr.usable_frames(_frames(spark, tables_dir), _cameras(spark, tables_dir))
+    return fr.usable_frames(frames_with_row_ids(spark, tables_dir), _cameras(spark, tables_dir))
 
 
 def paired_keys(spark: SparkSession, tables_dir: str, observations: DataFrame | None = None
@@ -54,7 +55,7 @@ def frame_table(spark: SparkSession, tables_dir: str, kind: str = "color",
     """Prepared frames with pixels (no write)."""
     keys = paired_keys(spark, tables_dir, observations).select(
         "frame_id", "path", "camera_id", "obs_time", "height", "width", "src_file", "src_row")
-    with_pixels = fr.attach_pixels(keys, _frames(spark, tables_dir), kind)
+    with_pixels = fr.attach_pixels(keys, frames_with_row_ids(spark, tables_dir), kind)
     return with_pixels.select(*fr.FRAME_TABLE_COLUMNS)
 
 
@@ -71,14 +72,14 @@ def color_pixels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every latest valid image as a flat array of colour values."""
     keys = _latest_valid(spark, tables_dir).select(
         "path", "height", "width", "n_channels", "src_file", "src_row")
-    out = fr.attach_pixels(keys, _frames(spark, tables_dir), "color")
+    out = fr.attach_pixels(keys, frames_with_row_ids(spark, tables_dir), "color")
     return out.select("path", "height", "width", "n_channels", "pixels")
 
 
 def grey_pixels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every latest valid image as one grey value per pixel, with its mean."""
     keys = _latest_valid(spark, tables_dir).select("path", "height", "width", "src_file", "src_row")
-    out = fr.with_mean(fr.attach_pixels(keys, _frames(spark, tables_dir), "grey"))
+    out = fr.with_mean(fr.attach_pixels(keys, frames_with_row_ids(spark, tables_dir), "grey"))
     return out.select("path", "height", "width", "pixels", "mean_grey")
 
 
@@ -240,7 +241,7 @@ def frame_brightness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable frames with the mean of their grey pixels."""
     keys = candidates(spark, tables_dir).select("path", "camera_id", "obs_time",
                                                 "src_file", "src_row")
-    grey = fr.attach_pixels(keys, _frames(spark, tables_dir), "grey")
+    grey = fr.attach_pixels(keys, frames_with_row_ids(spark, tables_dir), "grey")
     return fr.with_mean(grey, "pixels", "brightness").drop("pixels")
 
 
@@ -290,7 +291,7 @@ def similar_frames_approx(spark: SparkSession, tables_dir: str, radius: float =
     from hourlens.operators.similarity import near_duplicate_pairs
     keys = candidates(spark, tables_dir).where((F.col("width") == 16) & (F.col("height") == 12)) \
         .select("path", "camera_id", "src_file", "src_row")
-    grey = fr.attach_pixels(keys, _frames(spark, tables_dir), "grey") \
+    grey = fr.attach_pixels(keys, frames_with_row_ids(spark, tables_dir), "grey") \
         .select("path", "camera_id", "pixels")
     return near_duplicate_pairs(grey, radius, **lsh_params)
 
