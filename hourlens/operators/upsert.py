@@ -1,14 +1,21 @@
-"""Batch-wise merge of observations into a current table keyed by station and hour.
-
-The winner of a key is the row with the highest export revision, then the
-highest line number, then the greatest file name.  That is a maximum over a
-total order, so merging is associative, commutative and idempotent: any batch
-order or size gives the same table, and applying a batch twice changes
-nothing.
-
-Every merge writes a new version folder; a version becomes current only once
-a row naming it is appended to the ``_log`` table after the write finished.
-A restarted run reads the log, skips batches already applied and continues
+"""Batch-wise merge of rows into a keyed current table, one hash bucket at a time.
+
+The table is split into ``n_buckets`` buckets by a hash of a bucket key that
+is a function of the row key, so a key always lives in one bucket.  A batch
+reads and rewrites only the buckets it touches: a merge costs the size of
+those buckets, not the size of the whole table.
+
+For the station table the winner of a key is the row with the highest export
+revision, then the highest line number, then the greatest file name.  That is
+a maximum over a total order, so merging is associative, commutative and
+idempotent: any batch order or size gives the same table, and applying a
+batch twice changes nothing.
+
+Every merge writes a new version folder holding the touched buckets
+(``v{n}/_bucket={b}``); a version becomes visible only once a row naming it
+and its buckets is appended to the ``_log`` table after the write finished.
+A bucket's current folder is the latest committed version that wrote it.  A
+restarted run reads the log, skips batches already applied and continues
 from the last committed version, so no batch is lost or applied twice.
 """
 
@@ -16,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -24,7 +31,9 @@ from hourlens.operators.stations import MEASUREMENT_COLUMNS, with_revision
 
 TABLE_COLUMNS = ["climate_id", "obs_time", "file", "line_no", "revision",
                  *MEASUREMENT_COLUMNS, "weather"]
-LOG_SCHEMA = "version int, batch_id int"
+LOG_SCHEMA = "version int, batch_id int, buckets array<int>"
+BUCKET = "_bucket"
+N_BUCKETS = 64
 
 
 def merge_rows(rows: DataFrame) -> DataFrame:
@@ -36,45 +45,73 @@ def merge_rows(rows: DataFrame) -> DataFrame:
     return best.select("climate_id", "obs_time", *[F.col(f"w.{c}").alias(c) for c in payload])
 
 
-def read_log(spark: SparkSession, out_dir: str) -> list[tuple[int, int]]:
-    """Committed (version, batch_id) pairs; empty when nothing is committed."""
+def bucket_of(bucket_by: list[Column | str], n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*bucket_by), F.lit(n_buckets)).cast("int")
+
+
+def read_log(spark: SparkSession, out_dir: str) -> list[tuple[int, int, list[int]]]:
+    """Committed (version, batch_id, buckets) rows; empty when nothing is committed."""
     try:
         log = spark.read.schema(LOG_SCHEMA).json(f"{out_dir}/_log")
-        return [(r.version, r.batch_id) for r in log.collect()]
+        return [(r.version, r.batch_id, list(r.buckets or [])) for r in log.collect()]
     except AnalysisException:
         return []
 
 
-def current_version(spark: SparkSession, out_dir: str) -> tuple[int, set[int]]:
+def table_state(spark: SparkSession, out_dir: str) -> tuple[int, set[int], dict[int, int]]:
+    """Last committed version, applied batch ids and each bucket's current version."""
     log = read_log(spark, out_dir)
-    return max((v for v, _ in log), default=0), {b for _, b in log}
+    owner: dict[int, int] = {}
+    for version, _, buckets in sorted(log):
+        for b in buckets:
+            owner[b] = version
+    return max((v for v, _, _ in log), default=0), {b for _, b, _ in log}, owner
 
 
-def read_version(spark: SparkSession, out_dir: str, version: int) -> DataFrame | None:
-    return spark.read.parquet(f"{out_dir}/v{version}") if version else None
+def read_buckets(spark: SparkSession, out_dir: str, owner: dict[int, int],
+                 buckets: list[int] | None = None) -> DataFrame | None:
+    """The current rows of ``buckets`` (all buckets when None)."""
+    wanted = sorted(owner) if buckets is None else sorted(b for b in buckets if b in owner)
+    if not wanted:
+        return None
+    return spark.read.parquet(*[f"{out_dir}/v{owner[b]}/{BUCKET}={b}" for b in wanted])
 
 
 def apply_batch(spark: SparkSession, out_dir: str, batch_id: int, batch: DataFrame,
-                merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> int:
-    """Merge one batch into the versioned table at ``out_dir`` exactly once.
-
-    A batch already named in the log is skipped, so replays after a failure
-    change nothing.  Returns the current version afterwards.
+                merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+                bucket_by: list[Column | str], n_buckets: int = N_BUCKETS) -> int:
+    """Merge one batch into the bucketed, versioned table at ``out_dir`` exactly once.
+
+    ``bucket_by`` must be computable from both the batch and the merged rows
+    and depend only on the row key; ``merge`` must return a row for every key
+    of the batch.  A batch already named in the log is skipped, so replays
+    after a failure change nothing.  Returns the current version afterwards.
     """
-    version, applied = current_version(spark, out_dir)
+    version, applied, owner = table_state(spark, out_dir)
     if batch_id in applied:
         return version
-    merged = merge(read_version(spark, out_dir, version), batch)
-    version += 1
-    merged.write.mode("overwrite").parquet(f"{out_dir}/v{version}")
-    spark.createDataFrame([(version, int(batch_id))], LOG_SCHEMA) \
-        .write.mode("append").json(f"{out_dir}/_log")
+    batch = batch.persist()
+    try:
+        touched = [r[0] for r in batch.select(bucket_of(bucket_by, n_buckets)).distinct().collect()]
+        if not touched:
+            return version
+        current = read_buckets(spark, out_dir, owner, touched)
+        merged = merge(current, batch)
+        version += 1
+        # rebalance: one writer per bucket, but adaptive execution splits a
+        # large bucket over several tasks and packs small ones together
+        merged.withColumn(BUCKET, bucket_of(bucket_by, n_buckets)).hint("rebalance", BUCKET) \
+            .write.mode("overwrite").partitionBy(BUCKET).parquet(f"{out_dir}/v{version}")
+        spark.createDataFrame([(version, int(batch_id), sorted(touched))], LOG_SCHEMA) \
+            .write.mode("append").json(f"{out_dir}/_log")
+    finally:
+        batch.unpersist()
     return version
 
 
 def latest_table(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    version, _ = current_version(spark, out_dir)
-    return read_version(spark, out_dir, version)
+    _, _, owner = table_state(spark, out_dir)
+    return read_buckets(spark, out_dir, owner)
 
 
 def merge_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -84,7 +121,18 @@ def merge_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return merge_rows(rows)
 
 
-def merge_batches(spark: SparkSession, observations: DataFrame, out_dir: str) -> DataFrame:
+def station_month() -> list[Column]:
+    """Bucket key of the station table: station and month of the hour.
+
+    An export file covers one station over a span of time, so a batch of
+    files touches few buckets, while a station with many years of hours is
+    still spread over many buckets.
+    """
+    return [F.col("climate_id"), F.substring(F.col("obs_time").cast("string"), 1, 7)]
+
+
+def merge_batches(spark: SparkSession, observations: DataFrame, out_dir: str,
+                  n_buckets: int = N_BUCKETS) -> DataFrame:
     """Merge ``observations`` (with a ``batch_id`` column) batch by batch.
 
     Returns the current table after the last batch.
@@ -92,7 +140,7 @@ def merge_batches(spark: SparkSession, observations: DataFrame, out_dir: str) ->
     batch_ids = sorted(r.batch_id for r in observations.select("batch_id").distinct().collect())
     for batch_id in batch_ids:
         batch = observations.where(F.col("batch_id") == batch_id).drop("batch_id")
-        apply_batch(spark, out_dir, batch_id, batch, merge_batch)
+        apply_batch(spark, out_dir, batch_id, batch, merge_batch, station_month(), n_buckets)
     table = latest_table(spark, out_dir)
     if table is None:
         return merge_batch(None, observations.drop("batch_id").limit(0))

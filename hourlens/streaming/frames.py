@@ -29,6 +29,8 @@ FRAME_SCHEMA = ("path string, camera_id bigint, modified_at timestamp_ntz, "
 GAUGE_SCHEMA = ("station_id string, obs_time string, qc string, level_a string, "
                 "level_b string, file string")
 LATE_AFTER_HOURS = 48
+# the stores are keyed by frame path and bucketed by its hash
+BY_PATH = ["path"]
 
 
 def read_stream(spark: SparkSession, source_dir: str, schema: str,
@@ -103,7 +105,7 @@ def ingest_frame_stream(spark: SparkSession, source_dir: str, store_dir: str,
     """Deduplicated frame store: one row per path, kept across restarts."""
     stream = read_stream(spark, source_dir, FRAME_SCHEMA, max_files_per_trigger)
     run_stream(stream, checkpoint_dir,
-               lambda df, bid: apply_batch(spark, store_dir, bid, df, merge_store),
+               lambda df, bid: apply_batch(spark, store_dir, bid, df, merge_store, BY_PATH),
                stop_after_batches=stop_after_batches)
     return latest_table(spark, store_dir)
 
@@ -168,7 +170,8 @@ def pair_frame_stream(spark: SparkSession, source_dir: str, observations: DataFr
             "path", "modified_at", keep.alias("keep"), "frame_id", "camera_id", "obs_time",
             F.col("image.height").alias("height"), F.col("image.width").alias("width"),
             F.when(keep, color_values(F.col("image"))).alias("pixels"))
-        apply_batch(spark, store_dir, batch_id, rows, latest_state_merge(FRAME_PAYLOAD))
+        apply_batch(spark, store_dir, batch_id, rows, latest_state_merge(FRAME_PAYLOAD),
+                    BY_PATH)
 
     stream = read_stream(spark, source_dir, FRAME_SCHEMA, max_files_per_trigger)
     run_stream(stream, checkpoint_dir, handle, stop_after_batches=stop_after_batches)
@@ -202,7 +205,8 @@ def score_frame_stream(spark: SparkSession, source_dir: str, model: Model, camer
         out = scored.select("path", "modified_at", "keep", "frame_id", "camera_id", "obs_time",
                             F.when(F.col("keep"), F.col("prediction").cast("int")).alias("prediction"),
                             F.when(F.col("keep"), prob).alias("probability"))
-        apply_batch(spark, store_dir, batch_id, out, latest_state_merge(SCORE_PAYLOAD))
+        apply_batch(spark, store_dir, batch_id, out, latest_state_merge(SCORE_PAYLOAD),
+                    BY_PATH)
 
     stream = read_stream(spark, source_dir, FRAME_SCHEMA, max_files_per_trigger)
     run_stream(stream, checkpoint_dir, handle, stop_after_batches=stop_after_batches)
@@ -238,7 +242,7 @@ def frame_count_stream(spark: SparkSession, source_dir: str, store_dir: str, che
     def handle(df: DataFrame, batch_id: int) -> None:
         rows = df.select("path", "camera_id", F.col("modified_at").alias("first_modified_at"),
                          *fr.name_keys(F.col("path"))).where(F.col("obs_time").isNotNull())
-        apply_batch(spark, store_dir, batch_id, rows, first_arrival_merge)
+        apply_batch(spark, store_dir, batch_id, rows, first_arrival_merge, BY_PATH)
 
     stream = read_stream(spark, source_dir, FRAME_SCHEMA, max_files_per_trigger)
     run_stream(stream, checkpoint_dir, handle, stop_after_batches=stop_after_batches)

@@ -1,0 +1,52 @@
+"""The bucketed, versioned store: a batch rewrites only the buckets it touches."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import functions as F
+
+from hourlens.operators.upsert import apply_batch, latest_table, read_log
+from hourlens.session import work_dir
+
+SCHEMA = "key string, seen int, value string"
+
+
+def keep_latest(current, batch):
+    rows = batch if current is None else current.unionByName(batch)
+    best = rows.groupBy("key").agg(F.max_by(F.struct("seen", "value"), "seen").alias("w"))
+    return best.select("key", "w.seen", "w.value")
+
+
+def bucket_dirs(out_dir, version):
+    return sorted(d for d in os.listdir(f"{out_dir}/v{version}") if d.startswith("_bucket="))
+
+
+def test_batches_touch_only_their_buckets_and_replays_change_nothing(spark):
+    out_dir = work_dir(spark, "bucket-store")
+    first = spark.createDataFrame(
+        [(f"k{i}", 1, "a") for i in range(200)] + [(None, 1, "null key")], SCHEMA)
+    assert apply_batch(spark, out_dir, 0, first, keep_latest, ["key"], n_buckets=16) == 1
+    assert len(bucket_dirs(out_dir, 1)) == 16
+
+    # one key again (an update), plus a repeated row within the batch
+    second = spark.createDataFrame([("k7", 2, "b"), ("k7", 2, "b")], SCHEMA)
+    assert apply_batch(spark, out_dir, 1, second, keep_latest, ["key"], n_buckets=16) == 2
+    assert len(bucket_dirs(out_dir, 2)) == 1
+
+    # a replayed batch id is skipped
+    assert apply_batch(spark, out_dir, 1, second, keep_latest, ["key"], n_buckets=16) == 2
+    assert sorted(b for _, b, _ in read_log(spark, out_dir)) == [0, 1]
+
+    got = {r.key: (r.seen, r.value) for r in latest_table(spark, out_dir).collect()}
+    expected = {f"k{i}": (1, "a") for i in range(200)}
+    expected["k7"] = (2, "b")
+    expected[None] = (1, "null key")
+    assert got == expected
+
+
+def test_empty_batch_commits_nothing(spark):
+    out_dir = work_dir(spark, "bucket-store-empty")
+    empty = spark.createDataFrame([], SCHEMA)
+    assert apply_batch(spark, out_dir, 0, empty, keep_latest, ["key"]) == 0
+    assert latest_table(spark, out_dir) is None
