@@ -131,17 +131,19 @@ def station_month() -> list[Column]:
     return [F.col("climate_id"), F.substring(F.col("obs_time").cast("string"), 1, 7)]
 
 
-def merge_batches(spark: SparkSession, observations: DataFrame, out_dir: str,
+def merge_batches(spark: SparkSession, batch_ids: list[int],
+                  batch_rows: Callable[[int], DataFrame], out_dir: str,
                   n_buckets: int = N_BUCKETS) -> DataFrame:
-    """Merge ``observations`` (with a ``batch_id`` column) batch by batch.
+    """Merge the observation rows of each batch id, in order, into ``out_dir``.
 
-    Returns the current table after the last batch.
+    ``batch_rows(batch_id)`` builds one batch's rows, so a batch can select
+    its own input files before any parsing.  Returns the current table after
+    the last batch.
     """
-    batch_ids = sorted(r.batch_id for r in observations.select("batch_id").distinct().collect())
     for batch_id in batch_ids:
-        batch = observations.where(F.col("batch_id") == batch_id).drop("batch_id")
-        apply_batch(spark, out_dir, batch_id, batch, merge_batch, station_month(), n_buckets)
+        apply_batch(spark, out_dir, batch_id, batch_rows(batch_id), merge_batch,
+                    station_month(), n_buckets)
     table = latest_table(spark, out_dir)
     if table is None:
-        return merge_batch(None, observations.drop("batch_id").limit(0))
+        return merge_batch(None, batch_rows(batch_ids[0]).limit(0))
     return table

@@ -251,11 +251,17 @@ def upsert_weather_exports(spark: SparkSession, tables_dir: str,
     """Merge export files batch by batch into the current observation table.
 
     Files are assigned to ``n_batches`` batches by a hash of their name and
-    merged one batch at a time (see ``hourlens.operators.upsert``).
+    merged one batch at a time (see ``hourlens.operators.upsert``).  A batch
+    keeps its own files' lines before parsing, so each line is parsed once.
     """
     from hourlens.operators.upsert import merge_batches
     out_dir = out_dir or work_dir(spark, "upsert_weather_exports")
-    obs = observations(spark, tables_dir).where(F.col("obs_time").isNotNull())
-    batch = (F.abs(F.xxhash64("file")) % n_batches).cast("int")
-    return merge_batches(spark, obs.withColumn("batch_id", batch), out_dir)
+    lines = _lines(spark, tables_dir)
+    batch_of = (F.abs(F.xxhash64("file")) % n_batches).cast("int")
+
+    def batch_rows(batch_id: int) -> DataFrame:
+        return st.clean_observations(lines.where(batch_of == batch_id)) \
+            .where(F.col("obs_time").isNotNull())
+
+    return merge_batches(spark, list(range(n_batches)), batch_rows, out_dir)
 
