@@ -11,7 +11,7 @@ DOCUMENT = "doc_id bigint, text string, lang string, source string, n_chars bigi
 def odd_documents(spark):
     """NULLs in every column, empty and blank texts, repeated rows and ids, ties, a very
     long text, and extra columns named like ones the operators add. Made up for the tests."""
-    long_text = " ".join(f"word{i % 5003} of" for i in range(120_000))
+    long_text = " ".join(f"word{i} of" for i in range(120_000))
     rows = [
         (1, "a short text\nwith two lines", "en", "src0", 27),
         (1, "a short text\nwith two lines", "en", "src0", 27),
