@@ -90,7 +90,8 @@ def repeated_lines(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
 
     ``doc_id, text_key, line_no, kept_doc_id, kept_line_no``; earlier means a
     smaller ``doc_id`` (NULL first), then a smaller line number.  NULL, empty
-    and blank lines never repeat; repeated rows count as one document.
+    and blank lines never repeat; repeated rows count as one document, and their lines
+    are listed for each row.
     """
     lines = text_lines(docs)
     places = stored(lines.select("doc_id", "text_key", "line_no", _digest(F.col("line")).alias("key")),
@@ -101,7 +102,7 @@ def repeated_lines(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
                    .select(place.alias("place"), F.coalesce("component", "key").alias("line")), "named")
     first = (named.groupBy("line").agg(F.min("place").alias("first"), F.max("place").alias("last"))
              .where("first < last").select("line", "first"))
-    return (named.join(first, "line").where("place <> first").distinct()
+    return (named.join(first, "line").where("place <> first")
             .select("place.doc_id", "place.text_key", "place.line_no",
                     F.col("first.doc_id").alias("kept_doc_id"),
                     F.col("first.line_no").alias("kept_line_no")))
