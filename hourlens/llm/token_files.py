@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -40,9 +41,9 @@ BLOCK = 1024
 FILE_TOKENS = 1 << 28
 MAGIC = 0x314E454B4F54  # "TOKEN1"
 NO_ID = -(1 << 63)
-_TEXT_AT_ONCE = 1 << 22
-_MOST_WORDS = 300_000  # remembered per Python worker
-_WORD_AND_STOP = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]+)")
+_TEXT_AT_ONCE = 1 << 21
+_MOST_WORDS = 400_000  # remembered per Python worker
+_WORD_AND_STOP = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -126,43 +127,65 @@ class TokenEncoder:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.by_word = self._ids(["A b,\n\tc  d.", "A", "b,", "c", "d."])
-        self.by_word = self.by_word[0] == sum(self.by_word[1:], [])
-        self.known: dict[str, list[int]] = {}
-
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _words(self, words: list[str]) -> list[list[int]]:
-        """Ids of distinct words; letters and the punctuation after them are apart."""
-        parts = []
-        for word in words:
-            cut = _WORD_AND_STOP.fullmatch(word)
-            parts.append((cut[1].lower(), cut[2]) if cut else (word,))
-        new = list({p for ps in parts for p in ps if p not in self.known})
-        if len(self.known) + len(new) > _MOST_WORDS:
-            self.known.clear()
-            new = list({p for ps in parts for p in ps})
-        self.known.update(zip(new, self._ids(new), strict=True))
-        return [self.known[ps[0]] if len(ps) == 1 else self.known[ps[0]] + self.known[ps[1]]
-                for ps in parts]
+        whole, *parts = self._ids(["A b,\n\tc  d.", "a", "B", ",", "c", "d", "."])
+        self.by_word = whole == b"".join(parts)
+        self.known: dict[str, bytes] = {}
+        # Do lower-case words reach the model itself as they are?
+        letters = "abcdefghijklmnopqrstuvwxyz"
+        self.direct = self.by_word and [letters] == [
+            word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(
+                self.tokenizer.normalizer.normalize_str(letters))]
+
+    def _part_ids(self, parts: list[str]) -> dict[str, bytes]:
+        """The ids of distinct words or pieces of words."""
+        plain = [p for p in parts if p.isascii() and p.isalpha() and p.islower()] if self.direct else []
+        model = self.tokenizer.model
+        found = {p: array("I", [t.id for t in model.tokenize(p)]).tobytes() for p in plain}
+        other = [p for p in parts if p not in found]
+        found.update(zip(other, self._ids(other), strict=True))
+        return found
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, as unsigned 32-bit numbers."""
+        return [array("I", e.ids).tobytes()
+                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct words.
+
+        Case doesn't matter to letters alone, and punctuation after them is apart.
+        Early words, thus nearly all frequent ones, are those remembered.
+        """
+        known = self.known
+        cuts = {w: _WORD_AND_STOP.fullmatch(w) for w in words if w not in known}
+        parts = {w: (cut[1].lower(), cut[2]) if cut else (w, "") for w, cut in cuts.items()}
+        new = list({p for pair in parts.values() for p in pair if p not in known})
+        found = self._part_ids(new)
+        for word, (letters, stop) in parts.items():
+            found[word] = ((known.get(letters) or found.get(letters, b""))
+                           + (known.get(stop) or found.get(stop, b"")))
+        ids = [known[w] if w in known else found[w] for w in words]
+        if len(known) < _MOST_WORDS:
+            known.update(found)
+        return ids
 
     def encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
         """The ids of each text, followed by ``end_id``."""
+        end = np.array([end_id], "<u4").tobytes()
         if not self.by_word:
-            return [np.array([*ids, end_id], np.uint32) for ids in self._ids(texts)]
+            return [np.frombuffer(ids + end, "<u4") for ids in self._ids(texts)]
         split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
         words = split.flatten().dictionary_encode()
-        ids = [*self._words(words.dictionary.to_pylist()), [end_id]]
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for word in ids for i in word), np.uint32, size.sum())
+        ids = [*self._words(words.dictionary.to_pylist()), end]
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), "<u4")
         ends = split.offsets.to_numpy()[1:] - split.offsets[0].as_py()
         code = np.insert(words.indices.to_numpy(), ends, len(ids) - 1)
         count = size[code]
         upto = np.cumsum(count)
         place = np.repeat((np.cumsum(size) - size)[code] - (upto - count), count)
-        tokens = flat[place + np.arange(len(place))]
-        return np.split(tokens, upto[ends + np.arange(len(ends))][:-1])
+        place += np.arange(len(place))
+        return np.split(flat[place], upto[ends + np.arange(len(ends))][:-1])
 
 
 @lru_cache(maxsize=2)
