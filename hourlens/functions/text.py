@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 # One CSV field after its separating comma (the line is prefixed with one):
 # either a double-quoted field (doubled quotes escape a quote; a field left
 # open at the end of a truncated line runs to the end) or unquoted text up to
-# the next comma.
-CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"?|[^,]*)'
+# the next comma.  Possessive repeats keep the match iterative, however long the field.
+CSV_FIELD_PATTERN = r',("(?:[^"]++|"")*+"?|[^,]*)'
 
 
 def strip_line(line: Column) -> Column:

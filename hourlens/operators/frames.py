@@ -53,21 +53,21 @@ def delivery_summary(frames: DataFrame) -> DataFrame:
     ``frames`` must carry ``src_file`` and ``src_row`` (see ``with_row_ids``).
     """
     image = F.col("image")
-    latest = F.struct(
-        F.col("camera_id").alias("camera_id"),
-        image["height"].alias("height"), image["width"].alias("width"),
-        image["nChannels"].alias("n_channels"), image["mode"].alias("mode"),
-        valid_image(image).alias("valid"),
-        F.col("src_file").alias("src_file"), F.col("src_row").alias("src_row"))
+    # One aggregate for each value: those that a job doesn't use are pruned, and
+    # without ``valid`` the scan leaves the image bytes out.
+    newest = lambda value: F.max_by(value, F.col("modified_at"))
     summary = frames.groupBy("path").agg(
         F.max("modified_at").alias("modified_at"),
         F.min("modified_at").alias("first_modified_at"),
         F.count(F.lit(1)).alias("n_rows"),
-        F.max_by(latest, F.col("modified_at")).alias("l"))
+        newest(F.col("camera_id")).alias("camera_id"),
+        newest(image["height"]).alias("height"), newest(image["width"]).alias("width"),
+        newest(image["nChannels"]).alias("n_channels"), newest(image["mode"]).alias("mode"),
+        newest(valid_image(image)).alias("valid"),
+        newest(F.struct("src_file", "src_row")).alias("src"))
     return summary.select(
         "path", "modified_at", "first_modified_at", "n_rows",
-        *[F.col(f"l.{c}").alias(c) for c in
-          ["camera_id", "height", "width", "n_channels", "mode", "valid", "src_file", "src_row"]],
+        "camera_id", "height", "width", "n_channels", "mode", "valid", "src.src_file", "src.src_row",
         *name_keys(F.col("path")))
 
 
@@ -80,11 +80,16 @@ def registered(summary: DataFrame, cameras: DataFrame, how: str = "inner") -> Da
     return join_small(summary, reg, "camera_id", how)
 
 
-def usable_frames(frames: DataFrame, cameras: DataFrame) -> DataFrame:
-    """Latest deliveries with a valid image, a registered camera and a frame hour."""
+def usable_frames(frames: DataFrame, cameras: DataFrame, check_bytes: bool = True) -> DataFrame:
+    """Latest deliveries with a valid image, a registered camera and a frame hour.
+
+    Without ``check_bytes`` the image bytes aren't read; ``attach_pixels``, which
+    reads them anyway, then drops images whose byte count is wrong.
+    """
     summary = delivery_summary(with_row_ids(frames)) if "src_file" not in frames.columns \
         else delivery_summary(frames)
-    usable = summary.where(F.col("valid") & F.col("obs_time").isNotNull())
+    valid = F.col("valid") if check_bytes else (F.col("height") > 0) & (F.col("width") > 0)
+    usable = summary.where(valid & F.col("obs_time").isNotNull())
     return registered(usable, cameras)
 
 
@@ -107,7 +112,8 @@ def attach_pixels(keys: DataFrame, frames: DataFrame, kind: str = "color") -> Da
     is the raw table with row ids.  ``kind`` is ``color`` (3 values per
     pixel, B, G, R) or ``grey`` (one luma value per pixel).
     """
-    data = frames.select("src_file", "src_row", F.col("image").alias("img"))
+    data = frames.where(valid_image(F.col("image"))) \
+        .select("src_file", "src_row", F.col("image").alias("img"))
     joined = join_small(data, keys, ["src_file", "src_row"], "inner")
     # Unpacking is the heavy per-row step.  A table stored in few large row
     # groups scans as fewer partitions than there are cores; spread the

@@ -118,15 +118,17 @@ def accuracy_row(scored: DataFrame, task: str, model: str, n_train: int | DataFr
                       F.lit(n_train).cast("bigint").alias("n_train"), "n_test", "accuracy")
 
 
-def indexed_forest(train_label: str = "label") -> Pipeline:
-    """Label indexing, categorical-slot detection and a forest as one pipeline."""
+def fit_indexed_forest(train: DataFrame) -> PipelineModel:
+    """Label indexing, categorical slots, a forest and the way back to labels, as one unit."""
+    labels = StringIndexer(inputCol="_label_text", outputCol="label_idx",
+                           stringOrderType="frequencyDesc", handleInvalid="keep").fit(train)
     return Pipeline(stages=[
-        StringIndexer(inputCol="_label_text", outputCol="label_idx",
-                      stringOrderType="frequencyDesc", handleInvalid="keep"),
+        labels,
         VectorIndexer(inputCol="vec", outputCol="vec_idx", maxCategories=4, handleInvalid="keep"),
         RandomForestClassifier(labelCol="label_idx", featuresCol="vec_idx", numTrees=20,
                                maxDepth=5, seed=1),
-    ])
+        IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels.labels),
+    ]).fit(train)
 
 
 def with_plain_label_text(df: DataFrame) -> DataFrame:
@@ -134,8 +136,7 @@ def with_plain_label_text(df: DataFrame) -> DataFrame:
     return df.withColumn("_label_text", F.col("label").cast("string"))
 
 
-def decode_forest(model: PipelineModel, scored: DataFrame) -> DataFrame:
-    labels = model.stages[0].labels
-    back = IndexToString(inputCol="prediction", outputCol="_pred_text", labels=labels)
-    return back.transform(scored).withColumn("prediction", F.col("_pred_text").cast("bigint")) \
-        .drop("_pred_text")
+def original_labels(scored: DataFrame) -> DataFrame:
+    """Predictions as the labels that the unit returns, not as their indices."""
+    return scored.withColumn("prediction", F.col("predicted_label").cast("bigint")) \
+        .drop("predicted_label")

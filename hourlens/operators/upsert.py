@@ -31,7 +31,7 @@ from hourlens.operators.stations import MEASUREMENT_COLUMNS, with_revision
 
 TABLE_COLUMNS = ["climate_id", "obs_time", "file", "line_no", "revision",
                  *MEASUREMENT_COLUMNS, "weather"]
-LOG_SCHEMA = "version int, batch_id int, buckets array<int>"
+LOG_SCHEMA = "version int, batch_id bigint, buckets array<int>"
 BUCKET = "_bucket"
 N_BUCKETS = 64
 

@@ -304,11 +304,11 @@ def indexed_forest_weather(spark: SparkSession, tables_dir: str,
     out_dir = out_dir or work_dir(spark, "indexed_forest_weather")
     ex = stored(spark, build_weather_examples(spark, tables_dir), f"{out_dir}/examples")
     train, test, n_train = sides(ex)
-    fitted = ml.indexed_forest().fit(ml.with_plain_label_text(train))
+    fitted = ml.fit_indexed_forest(ml.with_plain_label_text(train))
     fitted.write().overwrite().save(f"{out_dir}/model")
     reloaded = PipelineModel.load(f"{out_dir}/model")
-    before = ml.decode_forest(fitted, fitted.transform(ml.with_plain_label_text(test)))
-    after = ml.decode_forest(reloaded, reloaded.transform(ml.with_plain_label_text(test)))
+    before = ml.original_labels(fitted.transform(ml.with_plain_label_text(test)))
+    after = ml.original_labels(reloaded.transform(ml.with_plain_label_text(test)))
     keys = WEATHER_KEYS
     changed = before.select(*keys, F.col("prediction").alias("p0")).join(
         after.select(*keys, F.col("prediction").alias("p1")), keys, "inner") \
@@ -388,10 +388,14 @@ def _frame_points(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
 
 
 def frame_clusters(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
-    """Colour frames grouped into at most ``k`` clusters (k-means, seed 1)."""
+    """Colour frames grouped into at most ``k`` clusters (k-means, seed 1).
+
+    Runs until no centre moves, so every frame ends in its nearest cluster.
+    """
     points = stored(spark, _frame_points(spark, tables_dir, "color"),
                     work_dir(spark, "frame_clusters"))
-    model = KMeans(k=k, seed=1, featuresCol="vec", predictionCol="cluster").fit(points)
+    model = KMeans(k=k, seed=1, maxIter=10_000, tol=0.0, featuresCol="vec",
+                   predictionCol="cluster").fit(points)
     return model.transform(points).select("path", F.col("cluster").cast("int"))
 
 
@@ -414,7 +418,7 @@ def parse_histograms(lines: DataFrame, n_slots: int = N_HIST_SLOTS) -> DataFrame
     text = F.trim(F.col("line"))
     rows = lines.where((text != "") & ~text.startswith("#")).withColumn(
         "tokens", F.split(F.trim(F.col("line")), r"\s+"))
-    entries = F.transform(F.slice(F.col("tokens"), 2, 1 << 20), lambda t: F.struct(
+    entries = F.transform(F.slice(F.col("tokens"), 2, F.size("tokens")), lambda t: F.struct(
         F.split(t, ":")[0].try_cast("int").alias("i"),
         F.split(t, ":")[1].try_cast("double").alias("v")))
     dense = F.aggregate(entries, F.array_repeat(F.lit(0.0), n_slots),
@@ -440,38 +444,3 @@ def classify_histograms_naive_bayes(spark: SparkSession, tables_dir: str,
                      "features", side.alias("side"))
     ex = stored(spark, ex, f"{out_dir}/examples")
     return classify(spark, ex, "histogram", "naive_bayes", out_dir, ["file", "line_no"])
-
-
-
-# ---------------------------------------------------------------- transfer learning
-
-def frame_embeddings(spark: SparkSession, tables_dir: str, model_path: str,
-                     height: int = FRAME_HEIGHT, width: int = FRAME_WIDTH,
-                     batch_size: int = 64) -> DataFrame:
-    """Every usable frame of the network's input shape as an embedding vector."""
-    from hourlens.operators.embed import embed_frames
-    keys = frame_jobs.candidates(spark, tables_dir).where(
-        (F.col("width") == width) & (F.col("height") == height)).select(
-        "path", "camera_id", "obs_time", "src_file", "src_row")
-    with_px = fr.attach_pixels(keys, frame_jobs.frames_with_row_ids(spark, tables_dir), "color")
-    embedded = embed_frames(with_px, model_path, height, width, batch_size)
-    return embedded.select("path", "camera_id", "obs_time", "embedding")
-
-
-def classify_weather_embeddings(spark: SparkSession, tables_dir: str, model_path: str,
-                                out_dir: str | None = None, height: int = FRAME_HEIGHT,
-                                width: int = FRAME_WIDTH) -> DataFrame:
-    """Weather class from network embeddings with elastic-net logistic regression.
-
-    The regression uses the transfer-learning settings: 20 iterations,
-    penalty 0.05, 30% L1.
-    """
-    from hourlens.operators.embed import embed_frames
-    out_dir = out_dir or work_dir(spark, "classify_weather_embeddings")
-    ex = build_weather_examples(spark, tables_dir)
-    embedded = embed_frames(ex, model_path, height, width, pixels="features") \
-        .withColumn("features", F.col("embedding").cast("array<double>")).drop("embedding")
-    ex = stored(spark, embedded, f"{out_dir}/examples")
-    return classify(spark, ex, "weather", "logistic", out_dir, WEATHER_KEYS,
-                    report_model="embedding_elastic_net", index_labels=False,
-                    max_iter=20, reg_param=0.05, elastic_net=0.3)

@@ -38,16 +38,20 @@ def summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fr.delivery_summary(frames_with_row_ids(spark, tables_dir))
 
 
-def candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Usable frames: valid latest image, registered camera, a frame hour."""
-    return fr.usable_frames(frames_with_row_ids(spark, tables_dir), _cameras(spark, tables_dir))
+def candidates(spark: SparkSession, tables_dir: str, check_bytes: bool = True) -> DataFrame:
+    """Usable frames: valid latest image, registered camera, a frame hour.
+
+    Jobs that go on to ``attach_pixels`` leave the byte check to it.
+    """
+    return fr.usable_frames(frames_with_row_ids(spark, tables_dir), _cameras(spark, tables_dir),
+                            check_bytes)
 
 
-def paired_keys(spark: SparkSession, tables_dir: str, observations: DataFrame | None = None
-                ) -> DataFrame:
-    """Keys of usable frames whose station observed their hour."""
+def paired_keys(spark: SparkSession, tables_dir: str, observations: DataFrame | None = None,
+                check_bytes: bool = False) -> DataFrame:
+    """Keys, by default for ``attach_pixels``, of usable frames whose station observed their hour."""
     obs = observations if observations is not None else wx.observations(spark, tables_dir)
-    return fr.with_observation(candidates(spark, tables_dir), obs, keep=True)
+    return fr.with_observation(candidates(spark, tables_dir, check_bytes), obs, keep=True)
 
 
 def frame_table(spark: SparkSession, tables_dir: str, kind: str = "color",
@@ -125,7 +129,8 @@ def frames_tide_pairs(keys: DataFrame, labels: DataFrame) -> DataFrame:
 
 def frames_tide_joined(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each prepared frame of a coastal camera with its gauge's labels of the hour."""
-    keys = paired_keys(spark, tables_dir).select("path", "camera_id", "obs_time", "tide_gauge")
+    keys = paired_keys(spark, tables_dir, check_bytes=True).select(
+        "path", "camera_id", "obs_time", "tide_gauge")
     pairs = frames_tide_pairs(keys, tide_jobs.tide_labels(spark, tables_dir))
     return pairs.select("path", "camera_id", "obs_time", "station_id", "label")
 
@@ -239,7 +244,7 @@ def camera_daily_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def frame_brightness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable frames with the mean of their grey pixels."""
-    keys = candidates(spark, tables_dir).select("path", "camera_id", "obs_time",
+    keys = candidates(spark, tables_dir, check_bytes=False).select("path", "camera_id", "obs_time",
                                                 "src_file", "src_row")
     grey = fr.attach_pixels(keys, frames_with_row_ids(spark, tables_dir), "grey")
     return fr.with_mean(grey, "pixels", "brightness").drop("pixels")
@@ -289,7 +294,7 @@ def similar_frames_approx(spark: SparkSession, tables_dir: str, radius: float =
                           **lsh_params) -> DataFrame:
     """Pairs of near-identical 16 x 12 frames of one camera (grey distance <= radius)."""
     from hourlens.operators.similarity import near_duplicate_pairs
-    keys = candidates(spark, tables_dir).where((F.col("width") == 16) & (F.col("height") == 12)) \
+    keys = candidates(spark, tables_dir, check_bytes=False).where((F.col("width") == 16) & (F.col("height") == 12)) \
         .select("path", "camera_id", "src_file", "src_row")
     grey = fr.attach_pixels(keys, frames_with_row_ids(spark, tables_dir), "grey") \
         .select("path", "camera_id", "pixels")

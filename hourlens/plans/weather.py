@@ -251,17 +251,22 @@ def upsert_weather_exports(spark: SparkSession, tables_dir: str,
     """Merge export files batch by batch into the current observation table.
 
     Files are assigned to ``n_batches`` batches by a hash of their name and
-    merged one batch at a time (see ``hourlens.operators.upsert``).  A batch
-    keeps its own files' lines before parsing, so each line is parsed once.
+    merged one batch at a time (see ``hourlens.operators.upsert``).  A batch's
+    id is a digest of its files' names and lengths, so a later call on the
+    same ``out_dir`` skips what it has merged and merges batches that have new
+    files.  A batch keeps its own files' lines before parsing, so each line is
+    parsed once.
     """
     from hourlens.operators.upsert import merge_batches
     out_dir = out_dir or work_dir(spark, "upsert_weather_exports")
     lines = _lines(spark, tables_dir)
-    batch_of = (F.abs(F.xxhash64("file")) % n_batches).cast("int")
+    batch_of = F.pmod(F.xxhash64("file"), F.lit(n_batches)).cast("int")
+    digests = (lines.groupBy("file").count().groupBy(batch_of.alias("batch"))
+               .agg(F.bit_xor(F.xxhash64("file", "count")).alias("id")).collect())
+    batches = {row["id"]: row["batch"] for row in sorted(digests)}
 
     def batch_rows(batch_id: int) -> DataFrame:
-        return st.clean_observations(lines.where(batch_of == batch_id)) \
+        return st.clean_observations(lines.where(batch_of == batches.get(batch_id, 0))) \
             .where(F.col("obs_time").isNotNull())
 
-    return merge_batches(spark, list(range(n_batches)), batch_rows, out_dir)
-
+    return merge_batches(spark, list(batches) or [0], batch_rows, out_dir)
