@@ -143,22 +143,18 @@ def clean_observations(lines: DataFrame, files: DataFrame | None = None,
 
 def quarantine(lines: DataFrame, files: DataFrame | None = None,
                body: DataFrame | None = None) -> DataFrame:
-    """Files and lines that do not fit the export layout, with the reason.
+    """Files and lines that do not fit the export layout: ``file, line_no, reason``.
 
-    Whole files appear with a NULL ``line_no``.
+    A file without the normal header appears once, at its header line, even if
+    none of its first lines arrived; its data lines are not listed.
     """
     if files is None:
         files = export_files(lines)
     body = body if body is not None else data_lines(lines, files)
-    bad_files = files.where(~F.col("layout_ok")).select(
-        "file", F.lit(None).cast("int").alias("line_no"),
-        F.when(F.col("has_header"), F.lit("header differs from the normal layout"))
-         .otherwise(F.lit("no header line")).alias("reason"))
-    bad_lines = (body
-                 .where(F.col("layout_ok") & (F.col("n_fields") != 25))
-                 .select("file", "line_no",
-                         F.format_string("%d fields instead of 25", F.col("n_fields"))
-                          .alias("reason")))
+    bad_files = (lines.select("file").distinct().join(files.where("layout_ok"), "file", "left_anti")
+                 .select("file", F.lit(HEADER_LINE).alias("line_no"), F.lit("header").alias("reason")))
+    bad_lines = (body.where(F.col("layout_ok") & (F.col("n_fields") != 25))
+                 .select("file", "line_no", F.lit("width").alias("reason")))
     return bad_files.unionByName(bad_lines)
 
 

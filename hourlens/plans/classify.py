@@ -16,10 +16,12 @@ from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import PCA
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.ml.stat import Summarizer
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourlens.functions.labels import N_WEATHER_CLASSES, weather_label
@@ -28,6 +30,7 @@ from hourlens.functions.timekeys import fold_of, hash_bucket, hour_side
 from hourlens.operators import bayes
 from hourlens.operators import frames as fr
 from hourlens.operators import models as ml
+from hourlens.operators.tides import tide_readings
 from hourlens.plans import frames as frame_jobs
 from hourlens.plans import tides as tide_jobs
 from hourlens.plans import weather as wx
@@ -37,6 +40,9 @@ from hourlens.sources import files, tables
 FRAME_WIDTH, FRAME_HEIGHT = 16, 12
 N_HIST_SLOTS = 48
 REG_PARAMS = [0.0, 0.01, 0.1]
+LEVEL_PENALTY = 1.0
+SAVED_PREDICTION = ("path string, file string, line_no int, obs_time string, label bigint, "
+                    "prediction bigint, probability array<double>")
 
 
 # ---------------------------------------------------------------- examples
@@ -153,8 +159,7 @@ def padded_probability(prob: str = "probability", n: int = N_WEATHER_CLASSES):
 def _write_outputs(report: DataFrame, scored: DataFrame, out_dir: str, keys: list[str]) -> None:
     cols = [c for c in keys + ["label", "prediction", "probability"] if c in scored.columns]
     files.write_json(scored.select(*cols), f"{out_dir}/predictions")
-    files.write_report(report, f"{out_dir}/report",
-                       "Test set accuracy for %s analysis (%s): %s", "task", "model", "accuracy")
+    files.write_accuracy(report, f"{out_dir}/report")
 
 
 def classify(spark: SparkSession, examples: DataFrame, task: str, model: str, out_dir: str,
@@ -444,3 +449,78 @@ def classify_histograms_naive_bayes(spark: SparkSession, tables_dir: str,
                      "features", side.alias("side"))
     ex = stored(spark, ex, f"{out_dir}/examples")
     return classify(spark, ex, "histogram", "naive_bayes", out_dir, ["file", "line_no"])
+
+
+# ---------------------------------------------------------------- uses of the models
+
+def fill_unobserved_weather(spark: SparkSession, tables_dir: str,
+                            out_dir: str | None = None) -> DataFrame:
+    """Weather class of station hours that have frames but no observation.
+
+    The flagship model scores the frames; an hour takes the class with the
+    largest mean probability, ties the smaller class.
+    """
+    out_dir = out_dir or work_dir(spark, "fill_unobserved_weather")
+    model = flagship_model(spark, tables_dir, f"{out_dir}/model")
+    usable = frame_jobs.candidates(spark, tables_dir, check_bytes=False).where(
+        (F.col("width") == FRAME_WIDTH) & (F.col("height") == FRAME_HEIGHT)
+        & F.col("climate_id").isNotNull())
+    keys = fr.with_observation(usable, wx.observations(spark, tables_dir), keep=False).select(
+        "climate_id", "obs_time", "src_file", "src_row")
+    pixels = fr.attach_pixels(keys, frame_jobs.frames_with_row_ids(spark, tables_dir))
+    scored = (model.transform(ml.vectorise(pixels, "pixels"))
+              .withColumn("probability", vector_to_array("probability"))
+              .withColumn("probability", padded_probability()))
+    means = F.array(*(F.avg(F.col("probability")[i]) for i in range(N_WEATHER_CLASSES)))
+    hours = scored.groupBy("climate_id", "obs_time").agg(
+        F.count(F.lit(1)).alias("n_frames"), means.alias("probability"))
+    best = F.array_position("probability", F.array_max("probability")) - 1
+    return files.write_and_reload(spark, hours.select(
+        "climate_id", "obs_time", "n_frames", best.cast("int").alias("prediction"), "probability"),
+        f"{out_dir}/estimates")
+
+
+def regress_tide_level(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Water level in metres from colour pixels: held-out error against the mean level's."""
+    out_dir = out_dir or work_dir(spark, "regress_tide_level")
+    levels = tide_readings(tables.gauge_rows(spark, tables_dir)).withColumnRenamed("level", "label")
+    examples = stored(spark, build_tide_examples(spark, tables_dir, tide_labels=levels),
+                      f"{out_dir}/examples")
+    train, test, n_train = sides(examples)
+    model = LinearRegression(labelCol="label", featuresCol="vec", regParam=LEVEL_PENALTY).fit(train)
+    files.write_json(model.transform(test).select(*TIDE_KEYS, F.col("label").alias("level"), "prediction"),
+                     f"{out_dir}/predictions")
+    scored = files.read_json(spark, f"{out_dir}/predictions", "level double, prediction double")
+    usual = train.agg(F.avg("label").alias("usual"))
+    error = lambda guess: F.sqrt(F.avg(F.pow(F.col(guess) - F.col("level"), 2)))
+    report = scored.join(F.broadcast(usual)).agg(
+        F.count(F.lit(1)).alias("n_test"), error("prediction").alias("rmse"),
+        error("usual").alias("baseline_rmse"))
+    report = files.write_and_reload(spark, report.select(
+        F.lit("tide_level").alias("task"), F.lit("linear").alias("model"),
+        F.lit(n_train).cast("bigint").alias("n_train"), "n_test", "rmse", "baseline_rmse"),
+        f"{out_dir}/report")
+    examples.unpersist()
+    return report
+
+
+def worst_errors(saved: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` wrong predictions of each label that the model was surest of.
+
+    ``saved`` is read back from JSON lines; without any line it has no columns.
+    """
+    if "prediction" not in saved.columns:
+        saved = saved.sparkSession.createDataFrame([], SAVED_PREDICTION)
+    wrong = (saved.where("prediction <> label")
+             .withColumn("confidence", F.get("probability", F.col("prediction").cast("int"))))
+    order = Window.partitionBy("label").orderBy(F.desc("confidence"), "path", "file", "line_no")
+    return (wrong.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+            .select("label", "rank", "path", "file", F.col("line_no").cast("int").alias("line_no"),
+                    F.col("obs_time").cast("timestamp_ntz").alias("obs_time"), "prediction", "confidence"))
+
+
+def review_saved_errors(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Saved test predictions read back: the surest errors of each weather class."""
+    out_dir = out_dir or work_dir(spark, "review_saved_errors")
+    weather_test_predictions(spark, tables_dir, out_dir)
+    return worst_errors(files.read_json_inferred(spark, f"{out_dir}/json"))

@@ -244,8 +244,8 @@ def camera_daily_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def frame_brightness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable frames with the mean of their grey pixels."""
-    keys = candidates(spark, tables_dir, check_bytes=False).select("path", "camera_id", "obs_time",
-                                                "src_file", "src_row")
+    keys = candidates(spark, tables_dir, check_bytes=False).select(
+        "path", "camera_id", "climate_id", "obs_time", "src_file", "src_row")
     grey = fr.attach_pixels(keys, frames_with_row_ids(spark, tables_dir), "grey")
     return fr.with_mean(grey, "pixels", "brightness").drop("pixels")
 
@@ -300,3 +300,20 @@ def similar_frames_approx(spark: SparkSession, tables_dir: str, radius: float =
         .select("path", "camera_id", "pixels")
     return near_duplicate_pairs(grey, radius, **lsh_params)
 
+
+def daily_timelapse_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each camera's usable frame nearest noon of every day, with its picture.
+
+    Ties go to the earlier frame, then to the smaller path.
+    """
+    taken = F.col("capture_time")
+    noon = F.date_trunc("DAY", taken).cast("timestamp_ntz") + F.expr("INTERVAL 12 HOURS")
+    order = F.struct(F.abs(F.timestamp_diff("SECOND", noon, taken)), "capture_time", "path")
+    chosen = (candidates(spark, tables_dir).groupBy("camera_id", F.to_date(taken).alias("day"))
+              .agg(F.min_by(F.struct("path", "capture_time", "src_file", "src_row"), order).alias("frame"))
+              .select("camera_id", "day", "frame.*"))
+    pictures = frames_with_row_ids(spark, tables_dir).select(
+        "src_file", "src_row", "image.height", "image.width",
+        F.col("image.nChannels").alias("n_channels"), "image.data")
+    return join_small(pictures, chosen, ["src_file", "src_row"]).select(
+        "camera_id", "day", "path", "capture_time", "height", "width", "n_channels", "data")

@@ -73,8 +73,7 @@ def analysis_report(spark: SparkSession, tables_dir: str, out_dir: str | None =
                      f"{out_dir}/predictions/tide")
     rows = weather_row.unionByName(tide_row).withColumn("model", F.lit(model))
     report = files.write_and_reload(spark, rows, f"{out_dir}/report_table")
-    files.write_report(report, f"{out_dir}/report",
-                       "Test set accuracy for %s analysis (%s): %s", "task", "model", "accuracy")
+    files.write_accuracy(report, f"{out_dir}/report")
     return report
 
 

@@ -270,3 +270,37 @@ def upsert_weather_exports(spark: SparkSession, tables_dir: str,
             .where(F.col("obs_time").isNotNull())
 
     return merge_batches(spark, list(batches) or [0], batch_rows, out_dir)
+
+
+def station_export_quarantine(spark: SparkSession, tables_dir: str,
+                              out_dir: str | None = None) -> DataFrame:
+    """Export files and data lines that cleaning sets aside, to repair or request again."""
+    out_dir = out_dir or work_dir(spark, "station_export_quarantine")
+    return files.write_and_reload(spark, st.quarantine(_lines(spark, tables_dir)), out_dir)
+
+
+def observations_csv_roundtrip(spark: SparkSession, tables_dir: str,
+                               out_dir: str | None = None) -> DataFrame:
+    """Write the observations as headerless CSV and read them back, value for value."""
+    out_dir = out_dir or work_dir(spark, "observations_csv")
+    obs = observations(spark, tables_dir)
+    return files.read_csv(spark, files.write_csv(obs, out_dir), obs.schema)
+
+
+def weather_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's unbroken runs of hours with one weather class.
+
+    A station has one row per hour, so its window stays below a million rows
+    for a century of observations.
+    """
+    current = st.current_observations(observations(spark, tables_dir))
+    by_time = Window.partitionBy("climate_id").orderBy("obs_time")
+    follows = ((F.lag("obs_time").over(by_time) == F.col("obs_time") - F.expr("INTERVAL 1 HOUR"))
+               & F.lag("label").over(by_time).eqNullSafe(F.col("label")))
+    return (st.labelled(current.where("climate_id IS NOT NULL")).select("climate_id", "obs_time", "label")
+            .withColumn("starts", (~F.coalesce(follows, F.lit(False))).cast("int"))
+            .withColumn("spell", F.sum("starts").over(by_time))
+            .groupBy("climate_id", "spell", "label")
+            .agg(F.min("obs_time").alias("start_time"), F.max("obs_time").alias("end_time"),
+                 F.count(F.lit(1)).alias("n_hours"))
+            .select("climate_id", "start_time", "end_time", "label", "n_hours"))

@@ -1,8 +1,8 @@
 """File formats the jobs exchange: CSV, JSON lines, Parquet tables, text reports.
 
 Writers always create a new folder (or overwrite one the caller names) and
-write many rows per file; readers always pass an explicit schema, so no
-inference pass runs over the data.
+write many rows per file; readers take an explicit schema, so no
+inference pass runs over the data, except where a job must take types as they come.
 """
 
 from __future__ import annotations
@@ -30,32 +30,22 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str,
         else spark.read.parquet(path)
 
 
+# Headerless CSV that keeps spaces, backslashes and inner carriage returns, and
+# tells NULL (nothing) from empty text (two quotes).
+CSV_TEXT = {"header": "false", "escape": '"', "lineSep": "\n",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_csv(df: DataFrame, path: str) -> str:
     """Headerless CSV, overwriting the folder."""
-    df.write.mode("overwrite").option("header", "false").csv(path)
+    df.write.mode("overwrite").options(**CSV_TEXT).csv(path)
     return path
 
 
-def read_csv_named(spark: SparkSession, path: str, names: list[str],
-                   max_columns: int | None = None) -> DataFrame:
-    """Headerless CSV read as strings under the given column names."""
-    schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-    reader = spark.read.schema(schema).option("header", "false")
-    if max_columns:
-        reader = reader.option("maxColumns", str(max_columns))
-    return reader.csv(path)
-
-
-def read_csv_positional(spark: SparkSession, path: str, width: int = 5,
-                        glob: str = "*.csv") -> DataFrame:
-    """Headerless CSV files as positional string columns ``_c0 .. _c{width-1}``.
-
-    Header rows arrive as data; the caller filters them.
-    """
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(width)])
-    return (spark.read.schema(schema).option("header", "false")
-            .option("pathGlobFilter", glob).csv(path)
-            .withColumn("file", F.col("_metadata.file_path")))
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Headerless CSV under the given column names and types."""
+    # What nothing stands for must differ from empty text, which is a value.
+    return spark.read.schema(schema).options(**CSV_TEXT, nullValue="\0").csv(path)
 
 
 def write_json(df: DataFrame, path: str) -> str:
@@ -81,6 +71,12 @@ def write_report(df: DataFrame, path: str, template: str, *columns: str) -> str:
     return path
 
 
+def write_accuracy(report: DataFrame, path: str) -> str:
+    """One text line per row of an accuracy report."""
+    return write_report(report, path, "%s, %s: %s of the test examples right (%d to train, %d to test)",
+                        "task", "model", "accuracy", "n_train", "n_test")
+
+
 def read_libsvm(spark: SparkSession, path: str, num_features: int) -> DataFrame:
     """Labelled sparse vectors from LIBSVM text files."""
     return spark.read.format("libsvm").option("numFeatures", str(num_features)).load(path)
