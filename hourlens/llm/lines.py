@@ -1,7 +1,8 @@
 """Find lines that repeat, word for word or nearly, and keep one of each.
 
 A line's character shingles are the stretches of up to 12 characters that start
-at its words (at each ideograph where there are no spaces).  MinHash
+at its words, and at every character of longer words (addresses, text without
+spaces), so that every character counts.  MinHash
 signatures, cut into bands, bring similar lines into common buckets.  A bucket
 never forms all its pairs: each line is compared with the bucket's first and
 last, and every band orders and groups the lines anew.  A pair counts only if
@@ -22,15 +23,30 @@ from hourlens.llm.tables import documents, stored
 
 SIMILAR = 0.8
 BANDS, ROWS = 8, 3  # 99.7 % of pairs at 0.8 share a band
-_SHINGLE = r"(?s)(?:^|[\s\p{IsHan}])(?=(\S.{0,11}))"
+SHINGLE = 12
 
 
 def _digest(text: Column) -> Column:
     return F.unhex(F.md5(text))
 
 
-def shingles(line: Column) -> Column:
-    return F.regexp_extract_all(line, F.lit(_SHINGLE), 1)
+def shingles(line: Column, value=lambda shingle: shingle) -> Column:
+    """``value`` of each character shingle of ``line``; a shingle spans three words at most."""
+    def at_words(words: Column) -> Column:
+        return F.transform(words, lambda word, i: value(F.substring(
+            F.concat_ws(" ", word, F.get(words, i + 1), F.get(words, i + 2)), 1, SHINGLE)))
+
+    def inside(word: Column) -> Column:
+        windows = lambda chars: F.transform(
+            F.sequence(F.lit(0), F.size(chars) - SHINGLE),
+            lambda i: value(F.concat(*(F.get(chars, i + k) for k in range(SHINGLE)))))
+        return F.flatten(F.transform(F.array(F.regexp_extract_all(word, F.lit("(?s)."), F.lit(0))), windows))
+
+    # The array of one element gives the words a name, so that they are split once.
+    words = F.array(F.array_remove(F.split(line, r"\s+"), ""))
+    long_words = lambda found: F.filter(found, lambda word: F.length(word) > SHINGLE)
+    return F.flatten(F.transform(words, lambda found: F.concat(
+        at_words(found), F.flatten(F.transform(long_words(found), inside)))))
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
@@ -56,8 +72,8 @@ def signatures(lines: DataFrame) -> DataFrame:
     bucket = [F.xxhash64(F.lit(b), *(F.col(f"m{b * ROWS + r}") for r in range(ROWS)))
               for b in range(BANDS)]
     return (lines.select(_digest(F.col("line")).alias("key"), "line")
-            .select("key", F.explode(shingles(F.col("line"))).alias("s"))
-            .select("key", F.hash("s").alias("h")).groupBy("key").agg(*pick)
+            .select("key", F.explode(shingles(F.col("line"), F.hash)).alias("h"))
+            .groupBy("key").agg(*pick)
             .select("key", F.array(*bucket).alias("buckets")))
 
 

@@ -5,12 +5,15 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from hourlens.llm.lines import (document_line_copies, drop_repeated_lines, repeated_lines,
-                                similar_lines, text_lines)
+                                shingles, similar_lines, text_lines)
 
 
 def shingle_set(line: str) -> set[str]:
-    return {m[1] for m in re.finditer(r"(?s)(?:^|[ \t\n\x0b\f\r])(?=([^ \t\n\x0b\f\r].{0,11}))", line)}
+    words = line.split()  # all shorter than a shingle here
+    return {" ".join(words[i:i + 3])[:12] for i in range(len(words))}
 
 
 def made_up_lines() -> list[str]:
@@ -63,3 +66,21 @@ def test_cleaned_texts(spark, odd_documents, no_documents):
     cleaned = drop_repeated_lines(odd_documents)
     assert cleaned.columns == odd_documents.columns and cleaned.count() == odd_documents.count()
     assert drop_repeated_lines(no_documents).count() == 0
+
+
+def test_every_character_is_in_a_shingle(spark):
+    address = "https://example.com/a/"
+    rows = ["to be or not", address + "page-one", "水" * 5 + "火木金土日月年時分秒", "a\tb  c", "𝒳" * 14]
+    got = [r["s"] for r in spark.createDataFrame([(r,) for r in rows], "line string")
+           .select(shingles(F.col("line")).alias("s")).collect()]
+    assert got[0] == ["to be or", "be or not", "or not", "not"]
+    assert set(got[1]) == {(address + "page-one")[i:i + 12] for i in range(len(address) + 8 - 11)}
+    assert set(got[2]) == {rows[2][i:i + 12] for i in range(len(rows[2]) - 11)}
+    assert got[3] == ["a b c", "b c", "c"]
+    assert set(got[4]) == {"𝒳" * 12}
+
+
+def test_long_words_with_a_common_start_stay(spark):
+    texts = ["https://example.com/" + end for end in ("reports/2016/summary.html", "images/harbour-view.png")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert repeated_lines(docs).count() == 0
