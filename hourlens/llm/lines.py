@@ -15,6 +15,9 @@ stands in a third of all documents costs no more than any other.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,29 +27,19 @@ from hourlens.llm.tables import documents, stored
 SIMILAR = 0.8
 BANDS, ROWS = 8, 3  # 99.7 % of pairs at 0.8 share a band
 SHINGLE = 12
+# Takes a shingle at each match, then goes on by one character in a long word, else to the next word.
+_SHINGLES = rf"(?s)(?=(\S.{{0,{SHINGLE - 1}}}))(?:\S(?=\S{{{SHINGLE}}})|\S+)"
 
 
 def _digest(text: Column) -> Column:
     return F.unhex(F.md5(text))
 
 
-def shingles(line: Column, value=lambda shingle: shingle) -> Column:
-    """``value`` of each character shingle of ``line``; a shingle spans three words at most."""
-    def at_words(words: Column) -> Column:
-        return F.transform(words, lambda word, i: value(F.substring(
-            F.concat_ws(" ", word, F.get(words, i + 1), F.get(words, i + 2)), 1, SHINGLE)))
-
-    def inside(word: Column) -> Column:
-        windows = lambda chars: F.transform(
-            F.sequence(F.lit(0), F.size(chars) - SHINGLE),
-            lambda i: value(F.concat(*(F.get(chars, i + k) for k in range(SHINGLE)))))
-        return F.flatten(F.transform(F.array(F.regexp_extract_all(word, F.lit("(?s)."), F.lit(0))), windows))
-
-    # The array of one element gives the words a name, so that they are split once.
-    words = F.array(F.array_remove(F.split(line, r"\s+"), ""))
-    long_words = lambda found: F.filter(found, lambda word: F.length(word) > SHINGLE)
-    return F.flatten(F.transform(words, lambda found: F.concat(
-        at_words(found), F.flatten(F.transform(long_words(found), inside)))))
+def shingles(line: Column) -> Column:
+    """The character shingles of ``line``, whose words count as parted by single spaces."""
+    uneven = reduce(or_, (line.contains(gap) for gap in ("  ", "\t", "\r", "\v", "\f")))
+    spaced = F.when(uneven, F.regexp_replace(line, r"\s+", " ")).otherwise(line)
+    return F.regexp_extract_all(spaced, F.lit(_SHINGLES), 1)
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
@@ -72,7 +65,8 @@ def signatures(lines: DataFrame) -> DataFrame:
     bucket = [F.xxhash64(F.lit(b), *(F.col(f"m{b * ROWS + r}") for r in range(ROWS)))
               for b in range(BANDS)]
     return (lines.select(_digest(F.col("line")).alias("key"), "line")
-            .select("key", F.explode(shingles(F.col("line"), F.hash)).alias("h"))
+            .select("key", F.explode(F.transform(shingles(F.col("line")), lambda shingle: F.hash(shingle)))
+                    .alias("h"))
             .groupBy("key").agg(*pick)
             .select("key", F.array(*bucket).alias("buckets")))
 

@@ -13,7 +13,7 @@ from hourlens.llm.lines import (document_line_copies, drop_repeated_lines, repea
 
 def shingle_set(line: str) -> set[str]:
     words = line.split()  # all shorter than a shingle here
-    return {" ".join(words[i:i + 3])[:12] for i in range(len(words))}
+    return {" ".join(words[i:])[:12] for i in range(len(words))}
 
 
 def made_up_lines() -> list[str]:
@@ -73,7 +73,7 @@ def test_every_character_is_in_a_shingle(spark):
     rows = ["to be or not", address + "page-one", "水" * 5 + "火木金土日月年時分秒", "a\tb  c", "𝒳" * 14]
     got = [r["s"] for r in spark.createDataFrame([(r,) for r in rows], "line string")
            .select(shingles(F.col("line")).alias("s")).collect()]
-    assert got[0] == ["to be or", "be or not", "or not", "not"]
+    assert got[0] == ["to be or not", "be or not", "or not", "not"]
     assert set(got[1]) == {(address + "page-one")[i:i + 12] for i in range(len(address) + 8 - 11)}
     assert set(got[2]) == {rows[2][i:i + 12] for i in range(len(rows[2]) - 11)}
     assert got[3] == ["a b c", "b c", "c"]
