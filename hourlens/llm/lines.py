@@ -1,13 +1,12 @@
 """Find lines that repeat, word for word or nearly, and keep one of each.
 
-A line's character shingles are the stretches of up to 12 characters that start
-at its words, and at every character of longer words (addresses, text without
-spaces), so that every character counts.  MinHash
-signatures, cut into bands, bring similar lines into common buckets.  A bucket
-never forms all its pairs: each line is compared with the bucket's first and
-last, and every band orders and groups the lines anew.  A pair counts only if
-the exact Jaccard similarity of the shingles is high enough.  Linked lines form
-components of a distributed graph, of which the first occurrence stays.
+A line's shingles are its stretches of 12 characters, one from every character.
+MinHash signatures, cut into bands, bring similar lines into common buckets.
+A bucket never forms all its pairs: each line is compared with the bucket's
+first and last.  A pair counts only if the exact Jaccard similarity of the
+shingles is high enough.
+Linked lines form components of a distributed graph, of which the first
+occurrence stays.
 
 Equal lines share one digest and are one node from the start, so a line that
 stands in a third of all documents costs no more than any other.
@@ -27,19 +26,31 @@ from hourlens.llm.tables import documents, stored
 SIMILAR = 0.8
 BANDS, ROWS = 8, 3  # 99.7 % of pairs at 0.8 share a band
 SHINGLE = 12
-# Takes a shingle at each match, then goes on by one character in a long word, else to the next word.
-_SHINGLES = rf"(?s)(?=(\S.{{0,{SHINGLE - 1}}}))(?:\S(?=\S{{{SHINGLE}}})|\S+)"
+# Blocks of a line, each reaching into the next, so that no shingle is looked up far from a start.
+_BLOCK = 64
+_BLOCKS = rf"(?s)(?=(.{{{SHINGLE},{_BLOCK + SHINGLE - 1}}}|^.+)).{{1,{_BLOCK}}}"
 
 
 def _digest(text: Column) -> Column:
     return F.unhex(F.md5(text))
 
 
-def shingles(line: Column) -> Column:
-    """The character shingles of ``line``, whose words count as parted by single spaces."""
+def _blocks(line: Column) -> Column:
+    """``line`` in overlapping blocks; its words count as parted by single spaces."""
     uneven = reduce(or_, (line.contains(gap) for gap in ("  ", "\t", "\r", "\v", "\f")))
     spaced = F.when(uneven, F.regexp_replace(line, r"\s+", " ")).otherwise(line)
-    return F.regexp_extract_all(spaced, F.lit(_SHINGLES), 1)
+    return F.regexp_extract_all(F.trim(spaced), F.lit(_BLOCKS), 1)
+
+
+def _starts(block: Column) -> Column:
+    return F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(block) - (SHINGLE - 1)))
+
+
+def shingles(lines: DataFrame) -> DataFrame:
+    """``key, shingle``: every stretch of 12 characters of each ``line``; a shorter line is one."""
+    return (lines.select("key", F.explode(_blocks(F.col("line"))).alias("block"))
+            .select("key", "block", F.explode(_starts(F.col("block"))).alias("at"))
+            .select("key", F.col("block").substr(F.col("at"), F.lit(SHINGLE)).alias("shingle")))
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
@@ -64,35 +75,45 @@ def signatures(lines: DataFrame) -> DataFrame:
             .alias(f"m{i}") for i in range(BANDS * ROWS)]
     bucket = [F.xxhash64(F.lit(b), *(F.col(f"m{b * ROWS + r}") for r in range(ROWS)))
               for b in range(BANDS)]
-    return (lines.select(_digest(F.col("line")).alias("key"), "line")
-            .select("key", F.explode(F.transform(shingles(F.col("line")), lambda shingle: F.hash(shingle)))
-                    .alias("h"))
+    return (shingles(lines.select(_digest(F.col("line")).alias("key"), "line"))
+            .select("key", F.hash("shingle").alias("h"))
             .groupBy("key").agg(*pick)
             .select("key", F.array(*bucket).alias("buckets")))
 
 
-def candidates(signed: DataFrame) -> DataFrame:
-    """``a, b``: each line with the first and the last line of its buckets."""
-    placed = signed.select("key", F.explode("buckets").alias("bucket"))
-    ends = stored(placed.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high"))
-                  .where("low < high"), "buckets")
+def bucket_ends(placed: DataFrame) -> DataFrame:
+    """``bucket, low, high, n``: first, last and number of lines of each bucket that has several."""
+    return (placed.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high"),
+                                         F.count("*").alias("n")).where("n > 1"))
+
+
+def candidates(placed: DataFrame, ends: DataFrame) -> DataFrame:
+    """``a, b``: each line of ``placed`` (``key, bucket``) with the first and the last of its buckets."""
     return (placed.join(ends, "bucket")
             .select(F.col("key").alias("a"), F.explode(F.array("low", "high")).alias("b"))
             .where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct())
 
 
-def similar_lines(lines: DataFrame, similar: float = SIMILAR) -> DataFrame:
-    """``a, b``: digests of different lines that are similar, as candidates or their ends."""
-    pairs = stored(candidates(stored(signatures(lines), "signatures")), "candidates")
-    wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    sets = stored(lines.select(_digest(F.col("line")).alias("key"), "line")
-                  .join(wanted, "key", "left_semi").dropDuplicates(["key"])
-                  .select("key", F.array_distinct(shingles(F.col("line"))).alias("set")), "sets")
+def _alike(pairs: DataFrame, sets: DataFrame, similar: float) -> DataFrame:
+    """The ``pairs`` whose sets have a Jaccard similarity of at least ``similar``."""
     both = F.size(F.array_intersect("of_a", "of_b"))
     return (pairs.join(sets.select(F.col("key").alias("a"), F.col("set").alias("of_a")), "a")
             .join(sets.select(F.col("key").alias("b"), F.col("set").alias("of_b")), "b")
-            .where(both >= similar * (F.size("of_a") + F.size("of_b") - both)).select("a", "b"))
+            .where(both >= similar * (F.size("of_a") + F.size("of_b") - both) - 1e-6).select("a", "b"))
+
+
+def similar_lines(lines: DataFrame, similar: float = SIMILAR) -> DataFrame:
+    """``a, b``: digests of different lines that are similar; they link all lines that
+    are similar and share a bucket."""
+    placed = stored(signatures(lines), "signatures").select("key", F.explode("buckets").alias("bucket"))
+    ends = stored(bucket_ends(placed), "buckets")
+    pairs = stored(candidates(placed, ends), "candidates")
+    wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+    texts = (lines.select(_digest(F.col("line")).alias("key"), "line")
+             .join(wanted, "key", "left_semi").dropDuplicates(["key"]))
+    sets = stored(shingles(texts).groupBy("key").agg(F.collect_set(F.xxhash64("shingle")).alias("set")), "sets")
+    return _alike(pairs, sets, similar)
 
 
 def repeated_lines(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:

@@ -12,8 +12,8 @@ from hourlens.llm.lines import (document_line_copies, drop_repeated_lines, repea
 
 
 def shingle_set(line: str) -> set[str]:
-    words = line.split()  # all shorter than a shingle here
-    return {" ".join(words[i:])[:12] for i in range(len(words))}
+    line = " ".join(line.split())
+    return {line[i:i + 12] for i in range(max(1, len(line) - 11))}
 
 
 def made_up_lines() -> list[str]:
@@ -68,16 +68,36 @@ def test_cleaned_texts(spark, odd_documents, no_documents):
     assert drop_repeated_lines(no_documents).count() == 0
 
 
-def test_every_character_is_in_a_shingle(spark):
-    address = "https://example.com/a/"
-    rows = ["to be or not", address + "page-one", "水" * 5 + "火木金土日月年時分秒", "a\tb  c", "𝒳" * 14]
-    got = [r["s"] for r in spark.createDataFrame([(r,) for r in rows], "line string")
-           .select(shingles(F.col("line")).alias("s")).collect()]
-    assert got[0] == ["to be or not", "be or not", "or not", "not"]
-    assert set(got[1]) == {(address + "page-one")[i:i + 12] for i in range(len(address) + 8 - 11)}
-    assert set(got[2]) == {rows[2][i:i + 12] for i in range(len(rows[2]) - 11)}
-    assert got[3] == ["a b c", "b c", "c"]
-    assert set(got[4]) == {"𝒳" * 12}
+def test_every_character_starts_a_shingle(spark):
+    rows = ["to be or not", "to be or not to be", "https://example.com/a/page-one", "a\tb  c", " x ",
+            "水" * 5 + "火木金土日月年時分秒", "𝒳" * 14, *("".join(map(str, range(n)))[:n] for n in range(60, 160))]
+    got = {row: set() for row in rows}
+    for r in shingles(spark.createDataFrame([(r, r) for r in rows], "key string, line string")).collect():
+        got[r["key"]].add(r["shingle"])
+    assert got == {row: shingle_set(row) for row in rows}
+
+
+def kept_together(spark, couples: list[tuple[str, str]]) -> tuple[int, int]:
+    """How many of the similar ``couples`` end in one group, and how many there are."""
+    docs = spark.createDataFrame([(i, "\n".join(c)) for i, c in enumerate(couples)], "doc_id bigint, text string")
+    first = {(r["doc_id"], r["line_no"]): (r["kept_doc_id"], r["kept_line_no"])
+             for r in repeated_lines(docs).collect()}
+    sets = [(shingle_set(a), shingle_set(b)) for a, b in couples]
+    alike = [i for i, (a, b) in enumerate(sets) if len(a & b) >= 0.8 * len(a | b)]
+    return sum(first.get((i, 0), (i, 0)) == first.get((i, 1)) for i in alike), len(alike)
+
+
+def test_changed_numbers_among_short_words(spark):
+    """Made-up lines of short words and numbers, each with a copy that has one number changed."""
+    pick, couples = random.Random(4), []
+    for _ in range(300):
+        words = ["".join(pick.choices("abcdefghij", k=pick.randrange(1, 8))) for _ in range(35)]
+        words[10:15] = map(str, pick.choices(range(10), k=5))
+        line = " ".join(words)
+        words[pick.randrange(10, 15)] = "10"
+        couples.append((line, " ".join(words)))
+    together, links = kept_together(spark, couples)
+    assert together >= 0.99 * links > 200
 
 
 def test_long_words_with_a_common_start_stay(spark):
