@@ -2,9 +2,12 @@
 
 A line's shingles are its stretches of 12 characters, one from every character.
 MinHash signatures, cut into bands, bring similar lines into common buckets.
-A bucket never forms all its pairs: each line is compared with the bucket's
-first and last.  A pair counts only if the exact Jaccard similarity of the
-shingles is high enough.
+Each line is first compared with its bucket's first and last, which links large
+groups of near copies without forming their pairs.  Buckets that still hold
+unlinked lines are then settled by an exact join: of two similar lines, the
+rarest fifth or so of the shingles must have one in common.  Variants of one
+template differ in just those, so they meet only where they are alike.  A pair
+counts only if the exact Jaccard similarity of the shingles is high enough.
 Linked lines form components of a distributed graph, of which the first
 occurrence stays.
 
@@ -17,7 +20,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourlens.llm.components import connected_components
@@ -95,6 +98,43 @@ def candidates(placed: DataFrame, ends: DataFrame) -> DataFrame:
             .distinct())
 
 
+def unsettled(placed: DataFrame, ends: DataFrame, groups: DataFrame) -> DataFrame:
+    """``key, component`` of the lines in buckets that may hold pairs neither compared nor linked.
+
+    Of up to three lines, comparisons with the first and the last leave no pair out.
+    """
+    named = stored(placed.join(ends.where("n > 3").select("bucket"), "bucket")
+                   .join(groups.withColumnRenamed("node", "key"), "key", "left")
+                   .select("bucket", "key", F.coalesce("component", "key").alias("component")), "crowded")
+    mixed = (named.groupBy("bucket").agg(F.min("component").alias("one"), F.max("component").alias("other"))
+             .where("one < other").select("bucket"))
+    return named.join(mixed, "bucket", "left_semi").select("key", "component").distinct()
+
+
+def rare_pairs(sets: DataFrame, similar: float) -> DataFrame:
+    """``a, b``: every pair of different components that can be similar, and few others.
+
+    ``sets`` has ``key, component, set``.  Each set is put in one common order,
+    rarest shingles first.  Two sets that share enough have their first common
+    shingle so early in both that enough can still follow.
+    """
+    each = sets.select("key", "component", F.size("set").alias("size"), F.explode("set").alias("h"))
+    # Shingles of one line only come first in the order, so counting them is enough.
+    shared = each.groupBy("h").agg(F.count("*").alias("times")).where("times > 1")
+    line = Window.partitionBy("key")
+    early = stored(each.join(shared, "h")
+                   .withColumn("at", F.col("size") - F.count("*").over(line)
+                               + F.row_number().over(line.orderBy("times", "h")))
+                   .where(F.col("at") <= F.col("size") - F.ceil(similar * F.col("size") - 1e-6) + 1)
+                   .drop("times"), "rare")
+    one, other = (early.select("h", *(F.col(c).alias(f"{c}_{side}") for c in ("key", "component", "size", "at")))
+                  for side in "ab")
+    most = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b")) + 1
+    enough = most * (1 + similar) >= similar * (F.col("size_a") + F.col("size_b")) - 1e-6
+    return (one.join(other, "h").where("key_a < key_b AND component_a <> component_b").where(enough)
+            .select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct())
+
+
 def _alike(pairs: DataFrame, sets: DataFrame, similar: float) -> DataFrame:
     """The ``pairs`` whose sets have a Jaccard similarity of at least ``similar``."""
     both = F.size(F.array_intersect("of_a", "of_b"))
@@ -113,7 +153,10 @@ def similar_lines(lines: DataFrame, similar: float = SIMILAR) -> DataFrame:
     texts = (lines.select(_digest(F.col("line")).alias("key"), "line")
              .join(wanted, "key", "left_semi").dropDuplicates(["key"]))
     sets = stored(shingles(texts).groupBy("key").agg(F.collect_set(F.xxhash64("shingle")).alias("set")), "sets")
-    return _alike(pairs, sets, similar)
+    linked = stored(_alike(pairs, sets, similar), "linked")
+    rest = stored(unsettled(placed, ends, connected_components(linked)), "unsettled")
+    more = stored(rare_pairs(sets.join(rest, "key"), similar), "candidates")
+    return linked.union(_alike(more, sets, similar))
 
 
 def repeated_lines(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:

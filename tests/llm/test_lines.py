@@ -100,6 +100,17 @@ def test_changed_numbers_among_short_words(spark):
     assert together >= 0.99 * links > 200
 
 
+def test_similar_variants_of_a_crowded_template(spark):
+    """One made-up notice under 2,000 names; each name has a second spelling."""
+    pick, couples = random.Random(3), []
+    for _ in range(2000):
+        name = "".join(pick.choices("abcdefghijklmnopqrstuvwxyz ", k=40))
+        notice = "Copyright by {}. All rights reserved, see the licence for the terms of use and for the contact."
+        couples.append((notice.format(name + "er"), notice.format(name + "re")))
+    together, links = kept_together(spark, couples)
+    assert together >= 0.99 * links > 1900
+
+
 def test_long_words_with_a_common_start_stay(spark):
     texts = ["https://example.com/" + end for end in ("reports/2016/summary.html", "images/harbour-view.png")]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
