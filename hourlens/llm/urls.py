@@ -31,6 +31,8 @@ _CANONICAL = (r"(?is)<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)"
               r"[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)")
 _REFRESH = (r"(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)"
             r"[^>]*\burl\s*=\s*[\"']?([^\"'\s>]+)")
+_BASE = r"(?is)<base\b[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)"
+_SCHEME = r"^([A-Za-z][A-Za-z0-9+.-]*:)"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -55,17 +57,47 @@ def alias_key(url: Column) -> Column:
     return F.concat(host(url), F.regexp_replace(path(url), "/+$", ""), query)
 
 
+def _without_dots(path: Column) -> Column:
+    """``path`` with its ``.`` and ``..`` steps taken."""
+    steps = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")
+    taken = F.aggregate(
+        F.slice(steps, 2, F.size(steps)), F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(step == ".", done).otherwise(F.concat(done, F.array(step))))
+    return F.concat(F.lit("/"), F.array_join(taken, "/"))
+
+
+def resolved(target: Column, base: Column) -> Column:
+    """The absolute URL that ``target`` means on a page at ``base``; NULL if it names no page."""
+    scheme = F.regexp_extract(base, _SCHEME + "//", 1)
+    here = F.when(path(base) == "", F.lit("/")).otherwise(path(base))
+    there = F.regexp_extract(target, r"^[^?#]*", 0)
+    query = F.regexp_extract(target, r"^[^?#]*(.*)", 1)
+    full = (F.when(there == "", here).when(there.startswith("/"), _without_dots(there))
+            .otherwise(_without_dots(F.concat(F.regexp_replace(here, "[^/]*$", ""), there))))
+    return (F.when(target.rlike(_SCHEME + "//"), target)
+            .when(target.rlike(_SCHEME) | (scheme == ""), F.lit(None))
+            .when(target.startswith("//"), F.concat(scheme, target))
+            .when(target.startswith("#"), base)
+            .otherwise(F.concat(scheme, F.lit("//"), host(base), full, query)))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """``url, target`` of each page's canonical links and refresh redirects.
 
-    Absolute targets only; a page without a URL or HTML has none.
+    Relative targets are resolved against the page's ``base`` element, if it
+    has one, and its URL.  A page without a URL has absolute targets only, one
+    without HTML none.
     """
     html = F.col("html")
     targets = F.concat(F.regexp_extract_all(html, F.lit(_CANONICAL), 1),
                        F.regexp_extract_all(html, F.lit(_REFRESH), 1))
     return (pages.where(html.rlike(r"(?i)\b(canonical|refresh)\b"))
-            .select("url", F.explode(targets).alias("target"))
-            .where(F.col("target").contains("://")))
+            .select("url", F.regexp_extract(html, _BASE, 1).alias("base"), F.explode(targets).alias("target"))
+            .withColumn("base", F.when(F.col("base") == "", F.col("url"))
+                        .otherwise(F.coalesce(resolved(F.col("base"), F.col("url")), "url")))
+            .select("url", resolved(F.col("target"), F.col("base")).alias("target"))
+            .where(F.col("target").isNotNull()))
 
 
 def rule_decisions(urls: DataFrame, rules: DataFrame) -> DataFrame:

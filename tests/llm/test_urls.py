@@ -52,6 +52,29 @@ def test_aliases_inherit_and_allow_wins(spark):
     assert empty.count() == 0
 
 
+def test_relative_targets(spark):
+    page = "https://Site.org/a/b/page?q=1"
+    want = {"/es/x": "https://site.org/es/x", "//bad.org/y": "https://bad.org/y", "next?p=2": "https://site.org/a/b/next?p=2",
+            "../up/./z": "https://site.org/a/up/z", "../../../..": "https://site.org/", "?p=3": "https://site.org/a/b/page?p=3",
+            "/in?to=http://bad.org/": "https://site.org/in?to=http://bad.org/", "http://bad.org/v": "http://bad.org/v",
+            "#top": page, "mailto:a@site.org": None}
+    link = '<link rel="canonical" href="{}">'
+    rows = [(page, link.format(target)) for target in want]
+    rows += [(page, '<base href="/c/d">' + link.format("e")), ("http://bare.org", link.format("f")),
+             (None, link.format("/g")), ("no url", link.format("/h"))]
+    got = sorted(r["target"] for r in page_links(spark.createDataFrame(rows, "url string, html string")).collect())
+    assert got == sorted([*filter(None, want.values()), "https://site.org/c/e", "http://bare.org/f"])
+
+
+def test_decisions_reach_relative_aliases(spark):
+    rules = spark.createDataFrame([("bad.org", "/", "block")], "host string, path string, action string")
+    pages = spark.createDataFrame([
+        (1, "http://alias.org/a", '<link rel="canonical" href="//bad.org/x">'),
+        (2, "http://alias.org/b", '<meta http-equiv="refresh" content="0; url=/a">'),
+    ], "page_id int, url string, html string")
+    assert {r["verdict"] for r in judge_urls(pages, rules, page_links(pages)).collect()} == {"block"}
+
+
 def test_components_equal_union_find(spark):
     pick = random.Random(5)
     links = [(i, i + 1) for i in range(60)] + [(1000, i) for i in range(1001, 1300)]
