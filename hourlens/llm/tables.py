@@ -40,3 +40,11 @@ def input_file(path: str):
     """The binary file at ``path``, open for reads at any position."""
     where, inner = storage.FileSystem.from_uri(path)
     return where.open_input_file(inner)
+
+
+def files_below(folder: str) -> list[str]:
+    """The data files in ``folder``, in the form that ``input_file`` takes; none if it doesn't exist."""
+    where, inner = storage.FileSystem.from_uri(folder)
+    scheme = folder[:len(folder) - len(inner)] if folder.endswith(inner) else ""
+    found = where.get_file_info(storage.FileSelector(inner, allow_not_found=True))
+    return [scheme + f.path for f in found if f.is_file and f.base_name[0] not in "._"]
