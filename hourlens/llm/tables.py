@@ -48,3 +48,9 @@ def files_below(folder: str) -> list[str]:
     scheme = folder[:len(folder) - len(inner)] if folder.endswith(inner) else ""
     found = where.get_file_info(storage.FileSelector(inner, allow_not_found=True))
     return [scheme + f.path for f in found if f.is_file and f.base_name[0] not in "._"]
+
+
+def remove_folder(path: str) -> None:
+    """Delete a folder that the caller has written itself and no longer needs."""
+    where, inner = storage.FileSystem.from_uri(path)
+    where.delete_dir(inner)
