@@ -1,30 +1,30 @@
 """Judge documents by rules whose limits adapt to their language and source.
 
 Each document is measured once (word and symbol counts, repeated lines and
-phrases).  The measures of each language and source are summarised in KLL
-quantile sketches; sketches merge, so the same ones also describe a language
-and the whole corpus, which stand in where a source has few documents.  A
-document fails when a measure lies far outside what is usual for its group:
-above the median by a fixed slack plus several times the spread below the
-median.  Junk of up to half a group doesn't move these limits, and a group
-without outliers loses nothing.
+phrases).  The measures of each language and source are summarised in quantile
+sketches: counts of documents in buckets that grow by one percent.  Such counts add
+up, so the same ones also describe a language and the whole corpus, and they are
+the same in every run.  A document fails when a measure lies far outside what is
+usual for its group: above the median by a fixed slack plus several times the spread
+below the median.  Junk of up to half a group doesn't move these limits, and a group
+without outliers loses nothing.  The fewer documents a source has, the more its
+limits lean on those of its language, and those on the limits of all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourlens.llm.tables import documents, stored
 
 LEAST_WORDS = 50
-LEAST_GROUP = 100  # documents from which a group has limits of its own
+PRIOR_DOCUMENTS = 10  # a group of so many documents has limits halfway between its own and the larger group's
 SPREADS = 6.0
+GROWTH, FINEST = 1.01, 0.001  # buckets of a sketch: their growth, and the width of the first by that growth
 # Measure: how far above the median a value is never held against a document.
 SLACK = {"symbols": 0.1, "repeated_lines": 0.1, "repeated_words": 0.4, "word_length": 3.0}
 SYMBOLS = "#*$%&|<>"
@@ -56,9 +56,10 @@ def measure(text: str | None) -> tuple[int, int, int, int, int]:
             sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)), _repeated_words(words))
 
 
-@F.pandas_udf(T.StructType([T.StructField(name, T.LongType()) for name in STATS]))
-def text_stats(texts: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([measure(t) for t in texts], columns=STATS, dtype="int64")
+@F.arrow_udf(T.StructType([T.StructField(name, T.LongType()) for name in STATS]))
+def text_stats(texts: pa.Array) -> pa.Array:
+    columns = np.array([measure(text.as_py()) for text in texts], np.int64).reshape(-1, len(STATS)).T
+    return pa.StructArray.from_arrays([pa.array(c) for c in columns], STATS)
 
 
 def base_failed(s: Column) -> Column:
@@ -72,41 +73,46 @@ def _measures(s: Column) -> dict[str, Column]:
             "repeated_words": s["n_repeat_words"] / words, "word_length": s["word_chars"] / words}
 
 
-def _limits(sketches: DataFrame, keys: Iterable[str]) -> DataFrame:
-    """The upper limit of each measure, from one sketch per measure and group."""
-    quantile = lambda name, rank: F.kll_sketch_get_quantile_double(name, F.lit(rank))
-    limit = lambda name: (quantile(name, 0.5) + F.lit(SLACK[name])
-                          + F.lit(SPREADS) * (quantile(name, 0.5) - quantile(name, 0.25)))
-    return sketches.select(*keys, "n", F.struct(*(limit(m).alias(m) for m in SLACK)).alias("limits"))
+def sketches(stats: DataFrame) -> DataFrame:
+    """``lang, source, measure, bucket, n``: documents by measure, without those that fail the fixed rules."""
+    bucket = lambda value: F.round(F.log1p(value / FINEST) / F.log(F.lit(GROWTH))).cast("int")
+    each = F.array(*(F.struct(F.lit(name).alias("measure"), bucket(value).alias("bucket"))
+                     for name, value in _measures(F.col("stats")).items()))
+    return (stats.where(~base_failed(F.col("stats"))).select("lang", "source", F.inline(each))
+            .groupBy("lang", "source", "measure", "bucket").agg(F.count("*").alias("n")))
+
+
+def _limits(sketches: DataFrame, *keys: str) -> DataFrame:
+    """``keys, measure, documents, limit``: the upper limit of each measure, for each group."""
+    group = Window.partitionBy(*keys, "measure")
+    merged = (sketches.groupBy(*keys, "measure", "bucket").agg(F.sum("n").alias("n"))
+              .withColumn("upto", F.sum("n").over(group.orderBy("bucket")))
+              .withColumn("documents", F.sum("n").over(group)))
+    value = (F.pow(F.lit(GROWTH), F.col("bucket")) - 1) * FINEST
+    quantile = lambda rank: F.min(F.when(F.col("upto") >= rank * F.col("documents"), value))
+    slack = F.element_at(F.create_map(*(F.lit(x) for item in SLACK.items() for x in item)), F.col("measure"))
+    return (merged.groupBy(*keys, "measure", "documents").agg(quantile(0.5).alias("median"), quantile(0.25).alias("low"))
+            .select(*keys, "measure", "documents",
+                    (F.col("median") + slack + SPREADS * (F.col("median") - F.col("low"))).alias("limit")))
 
 
 def group_limits(stats: DataFrame) -> DataFrame:
-    """``lang, source, limits`` for every language and source in ``stats``.
+    """``lang, source, limits`` for every language and source with a document that may pass.
 
-    ``stats`` has ``lang, source`` and the struct ``stats``.  Documents that
-    fail the fixed rules don't count; a group with fewer than ``LEAST_GROUP``
-    others takes the limits of its language, and a small language those of all.
+    ``stats`` has ``lang, source`` and the struct ``stats``.
     """
-    counted = stats.select("lang", "source", base_failed(F.col("stats")).alias("failed"),
-                           *(m.alias(name) for name, m in _measures(F.col("stats")).items()))
-    usable = lambda name: F.when(~F.col("failed"), F.col(name))
-    sketches = stored(counted.groupBy("lang", "source").agg(
-        F.count(F.when(~F.col("failed"), 1)).alias("n"),
-        *(F.kll_sketch_agg_double(usable(name)).alias(name) for name in SLACK)), "sketches")
-    merged = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(name).alias(name) for name in SLACK)]
-    filled = sketches.where("n > 0")
-    own = _limits(filled, ["lang", "source"])
-    of_lang = _limits(filled.groupBy("lang").agg(*merged), ["lang"])
-    of_all = _limits(filled.groupBy().agg(*merged).where("n > 0"), [])
-    groups = sketches.select("lang", "source").alias("g")
-    same = lambda other, *keys: [F.col(f"g.{k}").eqNullSafe(F.col(f"{other}.{k}")) for k in keys]
-    large = F.col("n") >= LEAST_GROUP
-    return stored(
-        groups.join(own.where(large).alias("o"), same("o", "lang", "source"), "left")
-        .join(of_lang.where(large).alias("l"), same("l", "lang"), "left")
-        .join(F.broadcast(of_all.alias("a")), how="left", on=F.lit(True))
-        .select("g.lang", "g.source",
-                F.coalesce("o.limits", "l.limits", "a.limits").alias("limits")), "limits")
+    counts = stored(sketches(stats), "sketches")
+    blend = lambda own, larger: ((F.col(f"{own}.documents") * F.col(f"{own}.limit") + PRIOR_DOCUMENTS * larger)
+                                 / (F.col(f"{own}.documents") + PRIOR_DOCUMENTS))
+    of_all = _limits(counts).alias("a")
+    of_lang = (_limits(counts, "lang").alias("l").join(of_all, F.col("l.measure") == F.col("a.measure"))
+               .select("l.lang", "l.measure", blend("l", F.col("a.limit")).alias("limit")).alias("l"))
+    limits = (_limits(counts, "lang", "source").alias("o")
+              .join(of_lang, (F.col("o.measure") == F.col("l.measure")) & F.col("o.lang").eqNullSafe(F.col("l.lang")))
+              .select("o.lang", "o.source", "o.measure", blend("o", F.col("l.limit")).alias("limit")))
+    of = lambda name: F.max(F.when(F.col("measure") == name, F.col("limit")))
+    return stored(limits.groupBy("lang", "source").agg(F.struct(*(of(m).alias(m) for m in SLACK)).alias("limits")),
+                  "limits")
 
 
 def _verdicts(rows: DataFrame, limits: DataFrame) -> DataFrame:
@@ -128,10 +134,9 @@ def keep_good(docs: DataFrame) -> DataFrame:
     ``docs`` needs ``text, lang, source``.  NULL and empty texts have no words
     and go; NULL languages and sources are groups of their own.
     """
-    stats = stored(docs.select("lang", "source", text_stats("text").alias("stats")), "stats")
-    rows = docs.select(F.struct("*").alias("doc"), "lang", "source",
-                       text_stats("text").alias("stats"))
-    return _verdicts(rows, group_limits(stats)).where("kept").select("doc.*")
+    measured = stored(docs.select(F.struct("*").alias("doc"), text_stats("text").alias("stats")), "measured")
+    rows = measured.select("doc", "doc.lang", "doc.source", "stats")
+    return _verdicts(rows, group_limits(rows.drop("doc"))).where("kept").select("doc.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

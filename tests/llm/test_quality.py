@@ -55,3 +55,27 @@ def test_keeping_good_documents(spark, odd_documents, no_documents):
     assert kept.columns == odd_documents.columns
     assert [r["doc_id"] for r in kept.collect()] == [6]
     assert keep_good(no_documents).count() == 0
+
+
+def _reports(spark, n: int):
+    """A usual source, and a clean one of ``n`` documents that is full of bars; made up for the test."""
+    text = lambda i, bar: " ".join(f"{'abcdefghij'[(i + k) % 10] * (1 + k % 7)}{k}{bar}" for k in range(80))
+    rows = [(i, text(i, ""), "en", "plain", 0) for i in range(400)]
+    rows += [(1000 + i, text(i, " |"), "en", "tables", 0) for i in range(n)]
+    return spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+
+
+def test_a_clean_source_keeps_its_documents_as_it_grows(spark):
+    for n in (99, 100, 101):
+        assert keep_good(_reports(spark, n)).count() == 400 + n
+
+
+def test_runs_agree(spark, tables_dir):
+    first, second = (sorted(r["doc_id"] for r in document_quality(spark, tables_dir).where("kept").collect())
+                     for _ in range(2))
+    assert first == second
+
+
+def test_texts_are_measured_once(spark, tables_dir):
+    kept = keep_good(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    assert "ArrowEvalPython" not in kept._jdf.queryExecution().executedPlan().toString()
