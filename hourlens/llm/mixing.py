@@ -5,8 +5,9 @@ often as its source's target holds the whole source; the rest of the target is
 drawn by Pareto order sampling: every document gets a pseudo-random number
 ``u`` from its own values, is ranked by the odds of ``u`` over its inclusion
 odds, and the lowest ranks are taken until the rest is full.  The sample size
-is thus fixed, while documents of different sources have different inclusion
-probabilities.
+is thus fixed, while every document has its own inclusion probability: longer
+documents have a higher one than short ones, balanced so that the expected words
+of a source still are its target.
 
 The rank at which a source is full comes from two grouped sums (coarse rank
 cells, then the fine cells of the one coarse cell where the target is
@@ -23,6 +24,7 @@ from hourlens.llm.tables import WORD, documents, stored
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
 MOST_COPIES = 2.0
+LONG = 1000  # words from which a document counts as rather long than short
 _CELL_BITS = 12
 
 
@@ -33,7 +35,7 @@ def n_words(text: Column) -> Column:
 
 def source_targets(totals: DataFrame, weights=WEIGHTS, share: float = SHARE,
                    most: float = MOST_COPIES) -> DataFrame:
-    """Target words per source, from ``source, source_size`` (one row per source).
+    """``target`` words per source, added to ``source, source_size`` (one row per source).
 
     Sources in code-point order, NULL last, get ``weights`` in turn and share
     ``share`` of all words.  No target exceeds ``most`` times its source; what
@@ -60,15 +62,29 @@ def source_targets(totals: DataFrame, weights=WEIGHTS, share: float = SHARE,
     taken = F.sum(F.when(F.col("full"), F.col("most")).otherwise(0.0)).over(everything)
     open_weight = F.sum(F.when(F.col("full"), 0.0).otherwise(F.col("weight"))).over(everything)
     return (rows.withColumn("level", F.try_divide(F.col("wanted") - taken, open_weight))
-            .select("source", "source_size",
+            .select(*totals.columns,
                     F.when(F.col("full"), F.col("most"))
                     .otherwise(F.least("most", F.col("level") * F.col("weight"))).alias("target")))
 
 
+def _length_share() -> Column:
+    """From 0 for very short documents to 1 for very long ones."""
+    return F.col("size") / (F.col("size") + F.lit(LONG))
+
+
+def inclusion() -> Column:
+    """The chance that a document is drawn once more than its source's whole copies.
+
+    Weighted by size, the chances of a source have the mean ``rest_share``.
+    """
+    return F.col("rest_share") + (F.least("rest_share", 1 - F.col("rest_share"))
+                                  * (_length_share() - F.col("usual_length")))
+
+
 def _rank_cell() -> Column:
     """The Pareto rank odds(u) / odds(inclusion), mapped to 2^24 ordered cells."""
     odds = F.col("draw") / (1 - F.col("draw"))
-    rank = odds / (F.col("inclusion") / (1 - F.col("inclusion")))
+    rank = odds / (inclusion() / (1 - inclusion()))
     return F.floor(rank / (1 + rank) * F.lit(float(1 << 2 * _CELL_BITS))).cast("long")
 
 
@@ -78,15 +94,17 @@ def plan_mix(sized: DataFrame, weights=WEIGHTS, share: float = SHARE,
 
     ``sized`` has ``source, size, draw`` per document, ``draw`` in (0, 1).
     """
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    totals = sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"),
+        F.coalesce(F.try_divide(F.sum(F.col("size") * _length_share()), F.sum("size")), F.lit(0.0)).alias("usual_length"))
     share_of = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))
     targets = stored(
         source_targets(totals, weights, share, most)
         .withColumn("whole", F.floor(share_of))
-        .withColumn("inclusion", share_of - F.floor(share_of))
-        .withColumn("rest", F.col("inclusion") * F.col("source_size")), "targets")
+        .withColumn("rest_share", share_of - F.floor(share_of))
+        .withColumn("rest", F.col("rest_share") * F.col("source_size")), "targets")
 
-    open_sources = targets.where("inclusion > 0").withColumnRenamed("source", "of")
+    open_sources = targets.where("rest_share > 0").withColumnRenamed("source", "of")
     ranked = (sized.join(open_sources, F.col("source").eqNullSafe(F.col("of")))
               .select("source", "size", "rest", _rank_cell().alias("cell")))
     upto = Window.partitionBy("source").orderBy("part")
@@ -116,7 +134,7 @@ def plan_mix(sized: DataFrame, weights=WEIGHTS, share: float = SHARE,
 
 def copies() -> Column:
     """How often a document joined with its source's plan row is taken."""
-    drawn = F.when(F.col("inclusion") > 0, _rank_cell() <= F.col("last")).otherwise(False)
+    drawn = F.when(F.col("rest_share") > 0, _rank_cell() <= F.col("last")).otherwise(False)
     return F.when(F.col("size") > 0, F.col("whole") + F.coalesce(drawn, F.lit(False)).cast("long")
                   ).otherwise(F.lit(0).cast("long"))
 

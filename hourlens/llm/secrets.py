@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourlens.llm.tables import documents
@@ -47,32 +47,35 @@ def _name(rule: Rule) -> str:
     return f"{rule.kind}-{rule.version}"
 
 
-def findings(text: Column, rule: Rule) -> Column:
-    """Spans (code points, end exclusive) of the rule's matches in ``text``.
+def _pieces(text: Column, rule: Rule) -> Column:
+    """Lengths of the rule's matches in ``text``, of the gap before each and of the checked group.
 
-    The pieces between matches and the matches alternate, so a running sum of
-    their lengths gives each match its place.
+    NULL if there is certainly no finding.
     """
-    matches = F.regexp_extract_all(text, F.lit(rule.pattern), 0)
-    values = F.regexp_extract_all(text, F.lit(rule.pattern), rule.group)
-    gaps = F.split(text, rule.pattern, -1)
-    pieces = F.arrays_zip(gaps.alias("gap"), matches.alias("match"), values.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(
-        "array<struct<rule:string,kind:string,begin:int,end:int>>").alias("spans"))
-
-    def place(seen: Column, piece: Column) -> Column:
-        begin = seen["at"] + F.length(piece["gap"])
-        end = begin + F.length(piece["match"])
-        span = F.struct(F.lit(_name(rule)).alias("rule"), F.lit(rule.kind).alias("kind"),
-                        begin.alias("begin"), end.alias("end"))
-        found = F.length(piece["value"]) >= rule.least
-        return F.struct(F.coalesce(end, begin).alias("at"),
-                        F.when(found, F.concat(seen["spans"], F.array(span)))
-                        .otherwise(seen["spans"]).alias("spans"))
-
-    none = F.array().cast("array<struct<rule:string,kind:string,begin:int,end:int>>")
-    return F.when(text.rlike(rule.hint), F.aggregate(pieces, start, place, lambda s: s["spans"])
-                  ).otherwise(none)
+    lengths = lambda strings: F.transform(strings, F.length)
+    return F.when(text.rlike(rule.hint), F.arrays_zip(
+        lengths(F.split(text, rule.pattern, -1)).alias("gap"),
+        lengths(F.regexp_extract_all(text, F.lit(rule.pattern), 0)).alias("match"),
+        lengths(F.regexp_extract_all(text, F.lit(rule.pattern), rule.group)).alias("value")))
+
+
+def scanned(blobs: DataFrame, rules=RULES) -> DataFrame:
+    """``blob, rules, findings`` for every row of ``blobs`` (``blob, text, rules``, one row per blob).
+
+    Findings are spans in code points, end exclusive.  Gaps and matches alternate,
+    so a running sum of their lengths gives each match its place.
+    """
+    found = F.array(*(F.struct(F.lit(_name(r)).alias("rule"), F.lit(r.kind).alias("kind"), F.lit(r.least).alias("least"),
+                               F.when(F.array_contains("rules", _name(r)), _pieces(F.col("text"), r)).alias("pieces"))
+                      for r in rules))
+    each = (blobs.select("blob", "rules", F.explode_outer(F.filter(found, lambda f: f["pieces"].isNotNull())).alias("f"))
+            .select("blob", "rules", "f.rule", "f.kind", "f.least", F.posexplode_outer("f.pieces").alias("no", "piece")))
+    before = Window.partitionBy("blob", "rule").orderBy("no")
+    end = F.sum(F.col("piece.gap") + F.coalesce("piece.match", F.lit(0))).over(before).cast("int")
+    span = F.struct("rule", "kind", (F.col("end") - F.col("piece.match")).alias("begin"), "end")
+    return (each.withColumn("end", end).groupBy("blob")
+            .agg(F.first("rules").alias("rules"),
+                 F.collect_list(F.when(F.col("piece.value") >= F.col("least"), span)).alias("findings")))
 
 
 def _blob(text: Column) -> Column:
@@ -102,11 +105,7 @@ def scan_unseen(versions: DataFrame, ledger: str, rules=RULES) -> None:
               .join(done, "blob", "left")
               .select("blob", "text", missing.alias("rules")).where(F.size("rules") > 0)
               .dropDuplicates(["blob"]))
-    none = F.array().cast("array<struct<rule:string,kind:string,begin:int,end:int>>")
-    found = [F.when(F.array_contains("rules", _name(r)), findings(F.col("text"), r)).otherwise(none)
-             for r in rules]
-    (unseen.select("blob", "rules", F.concat(*found).alias("findings"))
-     .write.mode("append").parquet(ledger))
+    scanned(unseen, rules).write.mode("append").parquet(ledger)
 
 
 def blob_findings(spark: SparkSession, ledger: str, rules=RULES) -> DataFrame:
@@ -123,7 +122,8 @@ def secrets_by_path(versions: DataFrame, ledger: str, rules=RULES) -> DataFrame:
     """Every row of ``versions`` with its content's name and findings.
 
     Adds ``blob`` and ``findings`` (empty where nothing was found) to the other
-    columns, less ``text``.  Repeated rows stay.
+    columns, less ``text``; columns that have these names already are replaced.
+    Repeated rows stay.
     """
     scan_unseen(versions, ledger, rules)
     found = blob_findings(versions.sparkSession, ledger, rules)

@@ -51,10 +51,10 @@ def alias_key(url: Column) -> Column:
     """One name for spellings of a URL that always serve the same page.
 
     The scheme, letter case of the host, fragment and a trailing slash of the
-    path don't count; the query does.
+    path don't count; the query does.  What isn't a full URL has no name.
     """
     query = F.regexp_extract(url, r"^[^?#]*(\?[^#]*)", 1)
-    return F.concat(host(url), F.regexp_replace(path(url), "/+$", ""), query)
+    return F.when(url.contains("://"), F.concat(host(url), F.regexp_replace(path(url), "/+$", ""), query))
 
 
 def _without_dots(path: Column) -> Column:

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from hourlens.llm.mixing import mix_documents, mixed_sizes, source_targets
+from hourlens.llm.mixing import copies, draw, inclusion, mix_documents, mixed_sizes, plan_mix, source_targets
 
 
 def shared_out(sizes: list[int], share: float = 1.5, most: float = 2.0) -> list[float]:
@@ -56,6 +56,26 @@ def test_the_mix_meets_its_targets(spark, tables_dir):
     assert sorted(rows) == sorted(mixed_sizes(spark, tables_dir).collect())
 
 
+def test_documents_have_their_own_chances(spark):
+    sizes = [10 + 40 * (i % 100) for i in range(400)]
+    rows = spark.createDataFrame([(i, f"s{i % 2}", s) for i, s in enumerate(sizes)], "doc_id int, source string, size long")
+    drawn, wanted, n = Counter(), {}, 12
+    for seed in range(n):
+        sized = rows.withColumn("draw", draw(F.col("doc_id"), seed=seed))
+        plan = plan_mix(sized, share=0.5).withColumnRenamed("source", "of")
+        result = sized.join(plan, F.col("source") == F.col("of")).withColumns({"times": copies(), "chance": inclusion()})
+        for r in result.collect():
+            drawn[r["doc_id"]] += r["times"] - r["whole"]
+            wanted[r["doc_id"]] = r["chance"]
+    for source in range(2):
+        for third in range(3):  # short, middling and long documents
+            some = [i for i, s in enumerate(sizes) if i % 2 == source and s // 1340 == third]
+            chance = sum(wanted[i] for i in some) / len(some)
+            assert sum(drawn[i] for i in some) / len(some) / n == pytest.approx(chance, abs=0.06)
+        short, long = min(wanted[i] for i in range(source, 400, 2)), max(wanted[i] for i in range(source, 400, 2))
+        assert 0 < short < long - 0.1 and long < 1
+
+
 def test_mixed_documents_are_whole_rows(spark, odd_documents, no_documents):
     mixed = mix_documents(odd_documents)
     assert mixed.columns == odd_documents.columns

@@ -75,6 +75,16 @@ def test_decisions_reach_relative_aliases(spark):
     assert {r["verdict"] for r in judge_urls(pages, rules, page_links(pages)).collect()} == {"block"}
 
 
+def test_pages_without_a_full_url_share_no_decision(spark):
+    rules = spark.createDataFrame([("bad.org", "/", "block")], "host string, path string, action string")
+    pages = spark.createDataFrame([
+        (1, "no url", '<link rel="canonical" href="http://bad.org/x">'), (2, "none either", None), (3, "", None),
+        (4, None, '<link rel="canonical" href="http://bad.org/x">'), (5, "http://bad.org/x", None),
+    ], "page_id int, url string, html string")
+    got = {r["page_id"]: r["verdict"] for r in judge_urls(pages, rules, page_links(pages)).collect()}
+    assert got == {1: "allow", 2: "allow", 3: "allow", 4: "allow", 5: "block"}
+
+
 def test_components_equal_union_find(spark):
     pick = random.Random(5)
     links = [(i, i + 1) for i in range(60)] + [(1000, i) for i in range(1001, 1300)]
