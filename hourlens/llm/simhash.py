@@ -29,6 +29,8 @@ from hourlens.llm.tables import documents, stored
 
 SHINGLE = 3
 MOST_BITS = 2
+PLACED_TOGETHER = 10_000  # fingerprints that one task assigns to anchors
+SLOTS = 1 << 20
 _HASHES_AT_ONCE = 1 << 16
 # The binary Golay code: block length, check bits, covering radius, generator polynomial.
 _LENGTH, _CHECKS, _RADIUS, _GENERATOR = 23, 11, 3, 0b110001110101
@@ -97,7 +99,8 @@ def links(distinct: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
         return pd.DataFrame([anchors(int(v) & (1 << 64) - 1, most_bits) for v in values],
                             columns=["home", "visits"])
 
-    placed = stored(distinct.select("fingerprint", places("fingerprint").alias("at")), "anchors")
+    spread = distinct.repartition(distinct.count() // PLACED_TOGETHER + 1)
+    placed = stored(spread.select("fingerprint", places("fingerprint").alias("at")), "anchors")
     residents = placed.select(F.col("at.home").alias("anchor"), F.col("fingerprint").alias("a"))
     guests = placed.select(F.explode("at.visits").alias("anchor"), F.col("fingerprint").alias("b"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= most_bits
@@ -137,9 +140,15 @@ def drop_near_copies(docs: DataFrame, shingle: int = SHINGLE,
     # Rows to leave out, or to reduce to one; all others stay where they are.
     touched = stored(marked.groupBy("row").count().join(stays, "row", "left")
                      .where("stays IS NULL OR count > 1").select("row", "stays"), "copies")
-    rows = docs.select(F.struct("*").alias("doc"), whole_row.alias("row"))
-    once = rows.join(touched.where("stays"), "row", "left_semi").dropDuplicates(["row"])
-    return rows.join(touched, "row", "left_anti").union(once).select("doc.*")
+    slot = F.pmod(F.xxhash64("row"), F.lit(SLOTS)).alias("slot")
+    rows = docs.select(F.struct("*").alias("doc"), whole_row.alias("row")).select("doc", "row", slot)
+    # At most SLOTS numbers. Documents with none of them are certainly untouched and never shuffled.
+    slots = F.broadcast(touched.select(slot).distinct())
+    others = rows.join(slots, "slot", "left_anti")
+    some = rows.join(slots, "slot", "left_semi")
+    once = some.join(touched.where("stays"), "row", "left_semi").dropDuplicates(["row"])
+    return others.union(some.join(touched, "row", "left_anti").select(*others.columns)).union(
+        once.select(*others.columns)).select("doc.*")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
