@@ -9,8 +9,10 @@ the operators work on keys first and touch the bytes once:
    row is the latest delivery (``src_file``, ``src_row``).
 2. Filters and joins (valid image, registered camera, frame hour, an
    observation in that hour) run on those keys.
-3. ``attach_pixels`` fetches the bytes of exactly the chosen rows with one
-   join on the row identity and unpacks them with built-in expressions.
+3. ``attach_pixels`` fetches the bytes of exactly the chosen rows by their
+   identity and unpacks them with built-in expressions.  The chosen rows travel
+   to the images, never the other way: where they are too many for one
+   broadcast, the files are dealt with in groups, each with a broadcast of its own.
 
 A hot camera holding a large share of all frames is harmless here: grouping
 is by path, and every path has only a handful of deliveries.
@@ -18,12 +20,14 @@ is by path, and every path has only a handful of deliveries.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourlens.functions.pixels import array_mean, color_values, grey_values, valid_image
 from hourlens.functions.timekeys import capture_time, frame_id, hour_floor
-from hourlens.operators.joins import join_small
+from hourlens.operators.joins import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS, join_small, size_of
 
 FRAME_TABLE_COLUMNS = ["frame_id", "path", "camera_id", "obs_time", "height", "width", "pixels"]
 
@@ -105,6 +109,38 @@ def with_observation(frames: DataFrame, observations: DataFrame, keep: bool = Tr
     return join_small(frames, observed_hours(observations), ["climate_id", "obs_time"], how)
 
 
+def file_groups(keys: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                max_bytes: int = BROADCAST_MAX_BYTES) -> list[list[str]]:
+    """The source files of ``keys``, in groups whose keys fit one broadcast.
+
+    A file with more keys than that is a group of its own.
+    """
+    per_file = keys.groupBy("src_file").agg(*size_of(keys)).orderBy("src_file").collect()
+    groups, rows, size = [], max_rows, max_bytes
+    for row in per_file:
+        rows, size = rows + row["n"], size + row["bytes"]
+        if rows > max_rows or size > max_bytes:
+            groups.append([])
+            rows, size = row["n"], row["bytes"]
+        groups[-1].append(row["src_file"])
+    return groups
+
+
+def fetch_rows(keys: DataFrame, frames: DataFrame, **limits: int) -> DataFrame:
+    """``frames`` (with row ids) joined with the ``keys`` of their rows; no image is shuffled.
+
+    Each file is read once, by the scan of its group.
+    """
+    keys = keys.persist()
+    rows = ["src_file", "src_row"]
+    groups = file_groups(keys, **limits)
+    if len(groups) < 2:
+        return frames.join(F.broadcast(keys), rows)
+    of = lambda table, group: table.where(F.col("src_file").isin(group))
+    parts = [of(frames, group).join(F.broadcast(of(keys, group)), rows) for group in groups]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def attach_pixels(keys: DataFrame, frames: DataFrame, kind: str = "color") -> DataFrame:
     """Fetch the chosen rows' bytes and unpack them into ``pixels``.
 
@@ -114,7 +150,7 @@ def attach_pixels(keys: DataFrame, frames: DataFrame, kind: str = "color") -> Da
     """
     data = frames.where(valid_image(F.col("image"))) \
         .select("src_file", "src_row", F.col("image").alias("img"))
-    joined = join_small(data, keys, ["src_file", "src_row"], "inner")
+    joined = fetch_rows(keys, data)
     # Unpacking is the heavy per-row step.  A table stored in few large row
     # groups scans as fewer partitions than there are cores; spread the
     # fetched rows first then.  Scans of large tables already have enough

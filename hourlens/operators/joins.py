@@ -44,13 +44,17 @@ def _value_bytes(field: T.StructField) -> Column:
     return F.lit(_fixed_width(dtype))
 
 
-def measured_size(df: DataFrame) -> tuple[int, int]:
-    """Exact row count and approximate in-memory bytes of ``df`` (one job)."""
+def size_of(df: DataFrame) -> list[Column]:
+    """Aggregates for the row count ``n`` and the approximate in-memory ``bytes`` of ``df``."""
     width = F.lit(0)
     for field in df.schema.fields:
         width = width + _value_bytes(field)
-    row = df.agg(F.count(F.lit(1)).alias("n"),
-                 F.coalesce(F.sum(width), F.lit(0)).alias("bytes")).first()
+    return [F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(width), F.lit(0)).alias("bytes")]
+
+
+def measured_size(df: DataFrame) -> tuple[int, int]:
+    """Exact row count and approximate in-memory bytes of ``df`` (one job)."""
+    row = df.agg(*size_of(df)).first()
     return int(row["n"]), int(row["bytes"])
 
 

@@ -69,7 +69,8 @@ def frame_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _latest_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summary(spark, tables_dir).where(F.col("valid"))
+    """Latest deliveries that were decoded; ``attach_pixels`` checks their bytes."""
+    return summary(spark, tables_dir).where("height > 0 AND width > 0")
 
 
 def color_pixels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -309,11 +310,12 @@ def daily_timelapse_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     taken = F.col("capture_time")
     noon = F.date_trunc("DAY", taken).cast("timestamp_ntz") + F.expr("INTERVAL 12 HOURS")
     order = F.struct(F.abs(F.timestamp_diff("SECOND", noon, taken)), "capture_time", "path")
+    # Whether an image has all its bytes is part of the choice, so they are read twice here.
     chosen = (candidates(spark, tables_dir).groupBy("camera_id", F.to_date(taken).alias("day"))
               .agg(F.min_by(F.struct("path", "capture_time", "src_file", "src_row"), order).alias("frame"))
               .select("camera_id", "day", "frame.*"))
     pictures = frames_with_row_ids(spark, tables_dir).select(
         "src_file", "src_row", "image.height", "image.width",
         F.col("image.nChannels").alias("n_channels"), "image.data")
-    return join_small(pictures, chosen, ["src_file", "src_row"]).select(
+    return fr.fetch_rows(chosen, pictures).select(
         "camera_id", "day", "path", "capture_time", "height", "width", "n_channels", "data")
