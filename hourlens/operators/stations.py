@@ -191,6 +191,9 @@ def with_revision(obs: DataFrame) -> DataFrame:
     return obs.withColumn("revision", export_revision(F.col("file")))
 
 
+CURRENT_COLUMNS = ["climate_id", "obs_time", "file", "line_no", "revision", *MEASUREMENT_COLUMNS, "weather"]
+
+
 def current_observations(obs: DataFrame) -> DataFrame:
     """One row per station and hour: the latest revision wins.
 
@@ -199,12 +202,21 @@ def current_observations(obs: DataFrame) -> DataFrame:
     result does not depend on the order rows arrive in.  The aggregation runs
     map-side first, so a hot station never funnels its raw rows to one task.
     """
-    obs = with_revision(obs.where(F.col("obs_time").isNotNull()))
-    payload = ["file", "line_no", "revision", *MEASUREMENT_COLUMNS, "weather"]
-    order = F.struct("revision", "line_no", "file")
-    best = obs.groupBy("climate_id", "obs_time").agg(
-        F.max_by(F.struct(*payload), order).alias("w"))
-    return best.select("climate_id", "obs_time", *[F.col(f"w.{c}").alias(c) for c in payload])
+    return merge_observations(None, obs)
+
+
+def merge_observations(current: DataFrame | None, obs: DataFrame) -> DataFrame:
+    """The ``current`` observations with those of ``obs`` merged into them.
+
+    A file that is delivered again with corrected lines replaces its old ones.
+    """
+    rows = with_revision(obs.where(F.col("obs_time").isNotNull())).select(*CURRENT_COLUMNS, F.lit(1).alias("delivery"))
+    if current is not None:
+        rows = rows.unionByName(current.withColumn("delivery", F.lit(0)))
+    payload = F.struct(*CURRENT_COLUMNS[2:])
+    best = rows.groupBy("climate_id", "obs_time").agg(
+        F.max_by(payload, F.struct("revision", "line_no", "file", "delivery")).alias("w"))
+    return best.select("climate_id", "obs_time", "w.*")
 
 
 def labelled(obs: DataFrame) -> DataFrame:

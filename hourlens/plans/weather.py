@@ -18,6 +18,7 @@ from hourlens.functions.timekeys import (hour_floor, hours_between, minute_text,
                                          parse_minute_time,
                                          split_bucket, split_side)
 from hourlens.operators import stations as st
+from hourlens.operators.partitioned import merge_batch, month_of, read_partitioned
 from hourlens.session import work_dir
 from hourlens.sources import files, tables
 
@@ -250,26 +251,19 @@ def upsert_weather_exports(spark: SparkSession, tables_dir: str,
                            out_dir: str | None = None, n_batches: int = 4) -> DataFrame:
     """Merge export files batch by batch into the current observation table.
 
-    Files are assigned to ``n_batches`` batches by a hash of their name and
-    merged one batch at a time (see ``hourlens.operators.upsert``).  A batch's
-    id is a digest of its files' names and lengths, so a later call on the
-    same ``out_dir`` skips what it has merged and merges batches that have new
-    files.  A batch keeps its own files' lines before parsing, so each line is
-    parsed once.
+    The table is partitioned by month.  Files are dealt to ``n_batches`` batches by the
+    month in their name, so each batch replaces its own months only.  A later call on the
+    same ``out_dir`` adds new files and corrected lines; the same files change nothing.
     """
-    from hourlens.operators.upsert import merge_batches
     out_dir = out_dir or work_dir(spark, "upsert_weather_exports")
     lines = _lines(spark, tables_dir)
-    batch_of = F.pmod(F.xxhash64("file"), F.lit(n_batches)).cast("int")
-    digests = (lines.groupBy("file").count().groupBy(batch_of.alias("batch"))
-               .agg(F.bit_xor(F.xxhash64("file", "count")).alias("id")).collect())
-    batches = {row["id"]: row["batch"] for row in sorted(digests)}
-
-    def batch_rows(batch_id: int) -> DataFrame:
-        return st.clean_observations(lines.where(batch_of == batches.get(batch_id, 0))) \
-            .where(F.col("obs_time").isNotNull())
-
-    return merge_batches(spark, list(batches) or [0], batch_rows, out_dir)
+    month = F.regexp_extract("file", r"_(\d{4}_\d{2})[^/]*$", 1)
+    batch_of = F.pmod(F.xxhash64(month), F.lit(n_batches))
+    for batch in range(n_batches):
+        rows = st.clean_observations(lines.where(batch_of == batch)).where(F.col("obs_time").isNotNull())
+        merge_batch(spark, out_dir, rows, st.merge_observations, month_of(F.col("obs_time")))
+    table = read_partitioned(spark, out_dir)
+    return table if table is not None else st.current_observations(st.clean_observations(lines))
 
 
 def station_export_quarantine(spark: SparkSession, tables_dir: str,

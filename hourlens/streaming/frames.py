@@ -1,27 +1,27 @@
 """Structured Streaming jobs over delivered frames and gauge rows.
 
 Each job reads its source folder with ``readStream`` (an explicit schema, one
-file per trigger if asked) and keeps its result in a versioned table through
-``foreachBatch``: a micro-batch is reduced per key and merged with an
-associative, idempotent rule, and a batch id already committed to the
-table's log is skipped.  Together with the stream checkpoint this makes a
-stopped and restarted stream neither lose nor repeat rows.
+file per trigger if asked) and keeps its result in a Parquet table partitioned by
+capture day, through ``foreachBatch``: a micro-batch is reduced per key and merged
+with an associative, idempotent rule into the days it brings.  A restarted stream
+may deliver its last batch again, which then changes nothing, so it neither loses
+nor repeats rows.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Model
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourlens.functions.pixels import color_values, valid_image
-from hourlens.functions.timekeys import add_hours
+from hourlens.functions.timekeys import add_hours, capture_time, frame_id
 from hourlens.operators import frames as fr
 from hourlens.operators import models as ml
 from hourlens.operators.joins import fits_broadcast
 from hourlens.operators.tides import clean_tides
-from hourlens.operators.upsert import apply_batch, latest_table
+from hourlens.operators.partitioned import day_of, merge_batch, read_partitioned
 
 FRAME_SCHEMA = ("path string, camera_id bigint, modified_at timestamp_ntz, "
                 "image struct<origin:string, height:int, width:int, nChannels:int, mode:int, "
@@ -29,8 +29,11 @@ FRAME_SCHEMA = ("path string, camera_id bigint, modified_at timestamp_ntz, "
 GAUGE_SCHEMA = ("station_id string, obs_time string, qc string, level_a string, "
                 "level_b string, file string")
 LATE_AFTER_HOURS = 48
-# the stores are keyed by frame path and bucketed by its hash
-BY_PATH = ["path"]
+
+
+def capture_day() -> Column:
+    """The day a frame was taken, by which the stores are partitioned; a path is always in one day."""
+    return day_of(capture_time(frame_id(F.col("path"))))
 
 
 def read_stream(spark: SparkSession, source_dir: str, schema: str,
@@ -71,32 +74,29 @@ def run_stream(stream: DataFrame, checkpoint_dir: str, handle_batch, available_n
 STORE_LATEST = ["camera_id", "height", "width", "n_channels", "mode", "data"]
 
 
-def delivery_rows(df: DataFrame) -> DataFrame:
-    """Deliveries in the store's shape (one row per delivery)."""
-    img = F.col("image")
-    return df.select("path", "modified_at", F.col("modified_at").alias("first_modified_at"),
-                     F.lit(1).cast("bigint").alias("n_deliveries"),
-                     F.struct(F.col("camera_id"), img["height"].alias("height"),
-                              img["width"].alias("width"),
-                              img["nChannels"].alias("n_channels"),
-                              img["mode"].alias("mode"), img["data"].alias("data"))
-                     .alias("latest"))
-
+def merge_store(batch_id: int):
+    """Merge rule keeping, per path, the latest delivery's fields, the first arrival and the deliveries.
 
-def merge_store(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Per path: latest delivery's fields, first arrival and delivery count."""
-    rows = delivery_rows(batch)
-    if current is not None:
-        rows = current.select("path", "modified_at", "first_modified_at", "n_deliveries",
-                              F.struct(*STORE_LATEST).alias("latest")).unionByName(rows)
-    merged = rows.groupBy("path").agg(
-        F.max_by("latest", F.col("modified_at")).alias("latest"),
-        F.max("modified_at").alias("modified_at"),
-        F.min("first_modified_at").alias("first_modified_at"),
-        F.sum("n_deliveries").alias("n_deliveries"))
-    return merged.select("path", F.col("latest.camera_id").alias("camera_id"), "modified_at",
-                         "first_modified_at", F.col("n_deliveries").cast("bigint"),
-                         *[F.col(f"latest.{c}").alias(c) for c in STORE_LATEST[1:]])
+    ``deliveries`` says how many came in which batch, so a batch that comes again
+    isn't counted again.
+    """
+    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        img = F.col("image")
+        latest = F.struct("camera_id", img["height"].alias("height"), img["width"].alias("width"),
+                          img["nChannels"].alias("n_channels"), img["mode"].alias("mode"), img["data"].alias("data"))
+        delivery = F.struct(F.lit(batch_id).cast("bigint").alias("batch"), F.count(F.lit(1)).alias("n"))
+        rows = batch.groupBy("path").agg(
+            F.max_by(latest, "modified_at").alias("latest"), F.max("modified_at").alias("modified_at"),
+            F.min("modified_at").alias("first_modified_at"), F.array(delivery).alias("deliveries"))
+        if current is not None:
+            rows = rows.unionByName(current.select("path", "modified_at", "first_modified_at", "deliveries",
+                                                   F.struct(*STORE_LATEST).alias("latest")))
+        merged = rows.groupBy("path").agg(
+            F.max_by("latest", "modified_at").alias("latest"), F.max("modified_at").alias("modified_at"),
+            F.min("first_modified_at").alias("first_modified_at"),
+            F.array_distinct(F.flatten(F.collect_list("deliveries"))).alias("deliveries"))
+        return merged.select("path", "latest.*", "modified_at", "first_modified_at", "deliveries")
+    return merge
 
 
 def ingest_frame_stream(spark: SparkSession, source_dir: str, store_dir: str,
@@ -105,9 +105,14 @@ def ingest_frame_stream(spark: SparkSession, source_dir: str, store_dir: str,
     """Deduplicated frame store: one row per path, kept across restarts."""
     stream = read_stream(spark, source_dir, FRAME_SCHEMA, max_files_per_trigger)
     run_stream(stream, checkpoint_dir,
-               lambda df, bid: apply_batch(spark, store_dir, bid, df, merge_store, BY_PATH),
+               lambda df, bid: merge_batch(spark, store_dir, df, merge_store(bid), capture_day()),
                stop_after_batches=stop_after_batches)
-    return latest_table(spark, store_dir)
+    store = read_partitioned(spark, store_dir)
+    if store is None:
+        return None
+    count = F.aggregate("deliveries", F.lit(0).cast("bigint"), lambda n, d: n + d["n"])
+    return store.select("path", "camera_id", "modified_at", "first_modified_at", count.alias("n_deliveries"),
+                        *STORE_LATEST[1:])
 
 
 # ------------------------------------------------------------ per-path latest state
@@ -170,12 +175,11 @@ def pair_frame_stream(spark: SparkSession, source_dir: str, observations: DataFr
             "path", "modified_at", keep.alias("keep"), "frame_id", "camera_id", "obs_time",
             F.col("image.height").alias("height"), F.col("image.width").alias("width"),
             F.when(keep, color_values(F.col("image"))).alias("pixels"))
-        apply_batch(spark, store_dir, batch_id, rows, latest_state_merge(FRAME_PAYLOAD),
-                    BY_PATH)
+        merge_batch(spark, store_dir, rows, latest_state_merge(FRAME_PAYLOAD), capture_day())
 
     stream = read_stream(spark, source_dir, FRAME_SCHEMA, max_files_per_trigger)
     run_stream(stream, checkpoint_dir, handle, stop_after_batches=stop_after_batches)
-    table = latest_table(spark, store_dir)
+    table = read_partitioned(spark, store_dir)
     if table is None:
         return None
     return table.where(F.col("keep")).select(*fr.FRAME_TABLE_COLUMNS)
@@ -205,12 +209,11 @@ def score_frame_stream(spark: SparkSession, source_dir: str, model: Model, camer
         out = scored.select("path", "modified_at", "keep", "frame_id", "camera_id", "obs_time",
                             F.when(F.col("keep"), F.col("prediction").cast("int")).alias("prediction"),
                             F.when(F.col("keep"), prob).alias("probability"))
-        apply_batch(spark, store_dir, batch_id, out, latest_state_merge(SCORE_PAYLOAD),
-                    BY_PATH)
+        merge_batch(spark, store_dir, out, latest_state_merge(SCORE_PAYLOAD), capture_day())
 
     stream = read_stream(spark, source_dir, FRAME_SCHEMA, max_files_per_trigger)
     run_stream(stream, checkpoint_dir, handle, stop_after_batches=stop_after_batches)
-    table = latest_table(spark, store_dir)
+    table = read_partitioned(spark, store_dir)
     if table is None:
         return None
     return table.where(F.col("keep")).select("path", "frame_id", "camera_id", "obs_time",
@@ -242,18 +245,18 @@ def frame_count_stream(spark: SparkSession, source_dir: str, store_dir: str, che
     def handle(df: DataFrame, batch_id: int) -> None:
         rows = df.select("path", "camera_id", F.col("modified_at").alias("first_modified_at"),
                          *fr.name_keys(F.col("path"))).where(F.col("obs_time").isNotNull())
-        apply_batch(spark, store_dir, batch_id, rows, first_arrival_merge, BY_PATH)
+        merge_batch(spark, store_dir, rows, first_arrival_merge, capture_day())
 
     stream = read_stream(spark, source_dir, FRAME_SCHEMA, max_files_per_trigger)
     run_stream(stream, checkpoint_dir, handle, stop_after_batches=stop_after_batches)
-    state = latest_table(spark, store_dir)
+    state = read_partitioned(spark, store_dir)
     if state is None:
         return None
     deadline = add_hours(F.col("obs_time"), late_after_hours + 1)
     counts = state.where(F.col("first_modified_at") < deadline) \
         .groupBy("camera_id", "obs_time").agg(F.count(F.lit(1)).alias("n_frames"))
-    counts.write.mode("overwrite").parquet(f"{store_dir}/counts")
-    return spark.read.parquet(f"{store_dir}/counts")
+    counts.write.mode("overwrite").parquet(f"{store_dir}-counts")
+    return spark.read.parquet(f"{store_dir}-counts")
 
 
 def ingest_tide_stream(spark: SparkSession, source_dir: str, table_dir: str,
