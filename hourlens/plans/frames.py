@@ -7,10 +7,11 @@ moved once, for the frames that survive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourlens.functions.labels import weather_label
+from hourlens.functions.pixels import array_mean, grey_values, valid_image
 from hourlens.functions.timekeys import fractional_hours_between, minute_text
 from hourlens.operators import frames as fr
 from hourlens.operators.joins import join_small
@@ -22,6 +23,7 @@ from hourlens.sources import files, tables
 FRAME_JSON_SCHEMA = "time string, image array<int>"
 LATE_AFTER_HOURS = 24
 CAMS_PREFIX = "/data/cams/"
+FAULT_DAYS, FAULT_LEAST_DAYS, FAULT_BRIGHTNESS = 14, 3, 40
 
 
 def frames_with_row_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -319,3 +321,39 @@ def daily_timelapse_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("image.nChannels").alias("n_channels"), "image.data")
     return fr.fetch_rows(chosen, pictures).select(
         "camera_id", "day", "path", "capture_time", "height", "width", "n_channels", "data")
+
+
+def _median(values: Column) -> Column:
+    """The middle value, or the mean of the middle two; NULL for none."""
+    ordered, n = F.array_sort(values), F.size(values)
+    return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+
+
+def camera_fault_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every hour of each camera judged by its own recent past: stuck, too dark or too bright.
+
+    A frame is stuck if it shows exactly what the camera's frame before it showed.
+    Brightness is compared with the same hour of the days before.  Pictures are
+    reduced to a digest and their brightness before any window sees them.
+    """
+    keys = candidates(spark, tables_dir, check_bytes=False).select(
+        "path", "camera_id", "capture_time", "obs_time", "src_file", "src_row")
+    pictures = frames_with_row_ids(spark, tables_dir).where(valid_image(F.col("image"))).select("src_file", "src_row", "image")
+    shown = F.sha2(F.concat_ws("x", "image.height", "image.width", "image.nChannels", F.sha2("image.data", 256)), 256)
+    seen = fr.fetch_rows(keys, pictures).select(
+        "camera_id", "path", "capture_time", "obs_time", shown.alias("shown"),
+        array_mean(grey_values(F.col("image"))).alias("brightness"))
+    before = F.lag("shown").over(Window.partitionBy("camera_id").orderBy("capture_time", "path"))
+    hours = (seen.withColumn("stuck", F.coalesce(F.col("shown") == before, F.lit(False)))
+             .groupBy("camera_id", "obs_time").agg(
+                 F.count(F.lit(1)).alias("n_frames"), _median(F.collect_list("brightness")).alias("brightness"),
+                 F.count_if("stuck").alias("n_stuck")))
+    same_hour = (Window.partitionBy("camera_id", F.hour("obs_time"))
+                 .orderBy(F.unix_date(F.to_date("obs_time"))).rangeBetween(-FAULT_DAYS, -1))
+    past = F.collect_list("brightness").over(same_hour)
+    usual = F.when(F.size("past") >= FAULT_LEAST_DAYS, _median(F.col("past")))
+    off = F.col("brightness") - F.col("usual_brightness")
+    fault = (F.when(F.col("n_stuck") == F.col("n_frames"), "stuck").when(off < -FAULT_BRIGHTNESS, "dark")
+             .when(off > FAULT_BRIGHTNESS, "bright"))
+    return (hours.withColumn("past", past).withColumn("usual_brightness", usual)
+            .select("camera_id", "obs_time", "n_frames", "brightness", "usual_brightness", "n_stuck", fault.alias("fault")))

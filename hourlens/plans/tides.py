@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourlens.functions.labels import tide_label, weather_label
-from hourlens.functions.timekeys import tide_time_text
+from hourlens.functions.timekeys import hour_side, tide_time_text
 from hourlens.operators import tides as td
 from hourlens.operators.joins import join_small
 from hourlens.plans import weather as wx
@@ -135,3 +140,62 @@ def weather_tide_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame
     joined = weather.join(tides, ["tide_gauge", "obs_time"], "inner")
     combos = joined.select("climate_id", "obs_time", "tide_label", "weather_label").distinct()
     return combos.groupBy("weather_label", "tide_label").agg(F.count(F.lit(1)).alias("n"))
+
+
+# Hours that the main tides take: two a day by moon and sun, and one a day.
+TIDE_PERIODS = (12.4206012, 12.0, 12.65834751, 11.96723606, 23.93447213, 25.81933871, 24.06588766)
+PENALTY = 2.0
+
+
+def harmonics(time: Column) -> list[Column]:
+    """A constant, and a sine and cosine of each tide's phase at ``time``."""
+    hours = F.timestamp_diff("HOUR", F.lit("2000-01-01 00:00:00").cast("timestamp_ntz"), time)
+    waves = [wave(2 * math.pi / period * hours) for period in TIDE_PERIODS for wave in (F.cos, F.sin)]
+    return [F.lit(1.0), *waves]
+
+
+def _solved(sums: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Least squares from sums of products, one row per gauge; a small penalty keeps short records calm."""
+    n = 1 + 2 * len(TIDE_PERIODS)
+    penalty = np.diag([1e-9] + [PENALTY] * (n - 1))
+    for rows in sums:
+        weights = []
+        for products in rows["products"]:
+            whole = np.zeros((n + 1, n + 1))
+            whole[np.triu_indices(n + 1)] = products
+            whole += np.triu(whole, 1).T
+            weights.append(np.linalg.solve(whole[:n, :n] + penalty, whole[:n, n]).tolist())
+        yield pd.DataFrame({"station_id": rows["station_id"], "weights": weights})
+
+
+def tide_models(levels: DataFrame) -> DataFrame:
+    """``station_id, weights`` of the harmonics, fitted to ``station_id, obs_time, level``.
+
+    Each gauge is reduced to sums of products, combined before the shuffle, so a
+    long record is never gathered.
+    """
+    parts = [*harmonics(F.col("obs_time")), F.col("level")]
+    named = levels.select("station_id", *(part.alias(f"x{i}") for i, part in enumerate(parts)))
+    products = [F.sum(F.col(f"x{i}") * F.col(f"x{j}")) for i in range(len(parts)) for j in range(i, len(parts))]
+    return (named.groupBy("station_id").agg(F.array(*products).alias("products"))
+            .mapInPandas(_solved, "station_id string, weights array<double>"))
+
+
+def predict_tide_levels(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Measured and estimated water level of every hour of each gauge's record.
+
+    The estimate follows the regular tides as fitted to the gauge's training hours.
+    """
+    on_hour = (F.minute("obs_time") == 0) & (F.second("obs_time") == 0)
+    hourly = (td.tide_readings(_rows(spark, tables_dir)).where(on_hour & ~F.isnan("level") & (F.abs("level") < float("inf")))
+              .groupBy("station_id", "obs_time").agg(F.avg("level").alias("level")))
+    hourly = files.write_and_reload(spark, hourly, work_dir(spark, "hourly_levels"))
+    models = tide_models(hourly.where(hour_side(F.col("obs_time")) == "train"))
+    spans = hourly.groupBy("station_id").agg(F.min("obs_time").alias("first"), F.max("obs_time").alias("last"))
+    every = spans.select("station_id", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("obs_time"))
+    waves = harmonics(F.col("obs_time"))
+    estimate = sum(F.col("weights")[i] * wave for i, wave in enumerate(waves))
+    return files.write_and_reload(spark, (
+        every.join(hourly, ["station_id", "obs_time"], "left").join(models, "station_id")
+        .select("station_id", "obs_time", hour_side(F.col("obs_time")).alias("side"), "level", estimate.alias("estimate"))),
+        out_dir or work_dir(spark, "tide_levels"))

@@ -75,8 +75,3 @@ def write_accuracy(report: DataFrame, path: str) -> str:
     """One text line per row of an accuracy report."""
     return write_report(report, path, "%s, %s: %s of the test examples right (%d to train, %d to test)",
                         "task", "model", "accuracy", "n_train", "n_test")
-
-
-def read_libsvm(spark: SparkSession, path: str, num_features: int) -> DataFrame:
-    """Labelled sparse vectors from LIBSVM text files."""
-    return spark.read.format("libsvm").option("numFeatures", str(num_features)).load(path)
