@@ -187,13 +187,16 @@ def drop_repeated_lines(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     gone = (repeated_lines(docs, similar).groupBy("doc_id", "text_key")
             .agg(F.collect_set("line_no").alias("gone"))
             .select(F.col("doc_id").alias("of"), F.col("text_key").alias("of_text"), "gone"))
-    lines = F.split("text", "\n")
+    # The document stays one column, so that none of its own can have a name used here.
+    old = F.col("doc.text")
+    lines = F.split(old, "\n")
     stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
     text = F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n")
-    return (docs.join(stored(gone, "gone"), F.col("doc_id").eqNullSafe(F.col("of"))
-                      & (F.xxhash64("text") == F.col("of_text")), "left")
-            .withColumn("text", F.when(F.col("gone").isNull(), F.col("text")).otherwise(text))
-            .select(*docs.columns))
+    return (docs.select(F.struct("*").alias("doc"))
+            .join(stored(gone, "gone"), F.col("doc.doc_id").eqNullSafe(F.col("of"))
+                  & (F.xxhash64(old) == F.col("of_text")), "left")
+            .select(F.col("doc").withField("text", F.when(F.col("gone").isNull(), old).otherwise(text)).alias("doc"))
+            .select("doc.*"))
 
 
 def document_line_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -115,3 +115,11 @@ def test_long_words_with_a_common_start_stay(spark):
     texts = ["https://example.com/" + end for end in ("reports/2016/summary.html", "images/harbour-view.png")]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert repeated_lines(docs).count() == 0
+
+
+def test_columns_named_like_helpers(spark):
+    rows = [(1, "the same line of text here\nanother line that stays", 5, "x", None),
+            (2, "the same line of text here", 6, "y", True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, gone int, of string, of_text boolean")
+    got = sorted(map(tuple, drop_repeated_lines(docs).collect()))
+    assert got == [rows[0], (2, "", 6, "y", True)]
