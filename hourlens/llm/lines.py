@@ -2,33 +2,39 @@
 
 A line's shingles are its stretches of 12 characters, one from every character.
 MinHash signatures, cut into bands, bring similar lines into common buckets.
-Each line is first compared with its bucket's first and last, which links large
-groups of near copies without forming their pairs.  Buckets that still hold
-unlinked lines are then settled by an exact join: of two similar lines, the
-rarest fifth or so of the shingles must have one in common.  Variants of one
-template differ in just those, so they meet only where they are alike.  A pair
-counts only if the exact Jaccard similarity of the shingles is high enough.
-Linked lines form components of a distributed graph, of which the first
-occurrence stays.
-
-Equal lines share one digest and are one node from the start, so a line that
-stands in a third of all documents costs no more than any other.
+Each line is first compared with its bucket's first and last, then with others
+drawn from it for as long as that settles at least half of what is left; so large groups of near copies
+are linked without forming their pairs.  Buckets that still hold unlinked lines are
+settled by an exact join: of two similar lines, the rarest fifth or so of the
+shingles must have one in common.  Variants of one template differ in just those,
+so they meet only where they are alike.  A pair counts only if the exact Jaccard
+similarity of the shingles is high enough.  Linked lines form components of a
+distributed graph, of which the first occurrence stays.
+
+Shingles are hashed in Arrow batches: as SQL rows, one for each character of the
+corpus, they cost ten times as much.  Equal lines share one digest and are one node
+from the start.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
+from functools import lru_cache, reduce
 from operator import or_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hourlens.llm.components import connected_components
 from hourlens.llm.tables import documents, stored
 
 SIMILAR = 0.8
-BANDS, ROWS = 8, 3  # 99.7 % of pairs at 0.8 share a band
+BANDS, ROWS = 6, 2  # 99.8 % of pairs at 0.8 share a band
 SHINGLE = 12
+_CHUNK = 1 << 20  # characters hashed at a time
 # Blocks of a line, each reaching into the next, so that no shingle is looked up far from a start.
 _BLOCK = 64
 _BLOCKS = rf"(?s)(?=(.{{{SHINGLE},{_BLOCK + SHINGLE - 1}}}|^.+)).{{1,{_BLOCK}}}"
@@ -68,47 +74,103 @@ def text_lines(docs: DataFrame) -> DataFrame:
             .where(F.col("line").rlike(r"\S")))
 
 
-def signatures(lines: DataFrame) -> DataFrame:
-    """``key, buckets``: for each distinct line, its bucket in each band.
+def _hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all shingles of ``lines``, and where those of each line start."""
+    spaced = [" ".join(line.split()).ljust(SHINGLE, "\0") for line in lines]
+    sizes = np.fromiter(map(len, spaced), np.int64, len(spaced))
+    one = np.frombuffer("".join(spaced).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    factor = 0x9E3779B97F4A7C15
+    power = lambda n: np.uint64(pow(factor, n, 1 << 64))
+    two = one[:-1] * power(1) + one[1:]
+    four = two[:-2] * power(2) + two[2:]
+    eight = four[:-4] * power(4) + four[4:]
+    twelve = eight[:-4] * power(4) + four[8:]
+    whole = np.ones(len(one), bool)  # shingles that don't reach into the next line
+    for back in range(1, SHINGLE):
+        whole[np.cumsum(sizes) - back] = False
+    h = twelve[whole[:len(twelve)]]
+    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return h ^ (h >> np.uint64(32)), np.cumsum(sizes - SHINGLE + 1) - (sizes - SHINGLE + 1)
+
+
+def _chunks(lines: list[str]) -> Iterator[list[str]]:
+    """``lines`` in runs of about ``_CHUNK`` characters."""
+    first, size = 0, 0
+    for i, line in enumerate(lines):
+        size += len(line)
+        if size >= _CHUNK or i == len(lines) - 1:
+            yield lines[first:i + 1]
+            first, size = i + 1, 0
+
+
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def line_buckets(lines: pa.Array) -> pa.Array:
+    """A line's bucket in each band.
 
     The minimum of ``hash XOR constant`` picks each shingle of a set with equal
     chance, so one hash per shingle serves all minima.
     """
-    pick = [F.min(F.col("h").bitwiseXOR(F.lit((i * 0x9E3779B1 & 0xFFFFFFFF) - (1 << 31)).cast("int")))
-            .alias(f"m{i}") for i in range(BANDS * ROWS)]
-    bucket = [F.xxhash64(F.lit(b), *(F.col(f"m{b * ROWS + r}") for r in range(ROWS)))
-              for b in range(BANDS)]
-    return (shingles(lines.select(_digest(F.col("line")).alias("key"), "line"))
-            .select("key", F.hash("shingle").alias("h"))
-            .groupBy("key").agg(*pick)
-            .select("key", F.array(*bucket).alias("buckets")))
+    found = [np.empty((0, BANDS), np.uint64)]
+    for chunk in _chunks(lines.to_pylist()):
+        h, starts = _hashes(chunk)
+        low = h.astype(np.uint32)
+        least = [np.minimum.reduceat(low ^ np.uint32(i * 0x9E3779B1 & 0xFFFFFFFF), starts).astype(np.uint64)
+                 for i in range(BANDS * ROWS)]
+        bands = []
+        for b in range(BANDS):
+            bucket = np.full(len(chunk), b + 1, np.uint64)
+            for row in least[b * ROWS:(b + 1) * ROWS]:
+                bucket = (bucket ^ row) * np.uint64(0x9E3779B97F4A7C15)
+                bucket ^= bucket >> np.uint64(29)
+            bands.append(bucket)
+        found.append(np.stack(bands, axis=1))
+    values = np.concatenate(found).view(np.int64).ravel()
+    return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, BANDS, dtype=np.int32), values)
+
+
+@F.arrow_udf(T.DoubleType())
+def similarity(a: pa.Array, b: pa.Array) -> pa.Array:
+    """Jaccard similarity of the shingles of two lines."""
+    shingle_set = lru_cache(256)(lambda line: np.unique(_hashes([line])[0]))
+    shares = []
+    for one, other in zip(a.to_pylist(), b.to_pylist()):
+        one, other = shingle_set(one), shingle_set(other)
+        both = len(np.intersect1d(one, other, assume_unique=True))
+        shares.append(both / (len(one) + len(other) - both))
+    return pa.array(shares, pa.float64())
+
+
+def line_id(line: Column) -> Column:
+    """Short name of a line while similar ones are sought; should two share one, both are compared."""
+    return F.xxhash64(line)
 
 
 def bucket_ends(placed: DataFrame) -> DataFrame:
     """``bucket, low, high, n``: first, last and number of lines of each bucket that has several."""
-    return (placed.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high"),
+    return (placed.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"),
                                          F.count("*").alias("n")).where("n > 1"))
 
 
-def candidates(placed: DataFrame, ends: DataFrame) -> DataFrame:
-    """``a, b``: each line of ``placed`` (``key, bucket``) with the first and the last of its buckets."""
-    return (placed.join(ends, "bucket")
-            .select(F.col("key").alias("a"), F.explode(F.array("low", "high")).alias("b"))
-            .where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .distinct())
+def _pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def unsettled(placed: DataFrame, ends: DataFrame, groups: DataFrame) -> DataFrame:
-    """``key, component`` of the lines in buckets that may hold pairs neither compared nor linked.
-
-    Of up to three lines, comparisons with the first and the last leave no pair out.
-    """
-    named = stored(placed.join(ends.where("n > 3").select("bucket"), "bucket")
-                   .join(groups.withColumnRenamed("node", "key"), "key", "left")
-                   .select("bucket", "key", F.coalesce("component", "key").alias("component")), "crowded")
+def unsettled(crowded: DataFrame, linked: DataFrame) -> DataFrame:
+    """``bucket, id, component`` of the rows of ``crowded`` whose bucket holds several components."""
+    groups = connected_components(linked).withColumnRenamed("node", "id")
+    named = crowded.select("bucket", "id").join(groups, "id", "left").select(
+        "bucket", "id", F.coalesce("component", "id").alias("component"))
     mixed = (named.groupBy("bucket").agg(F.min("component").alias("one"), F.max("component").alias("other"))
              .where("one < other").select("bucket"))
-    return named.join(mixed, "bucket", "left_semi").select("key", "component").distinct()
+    return stored(named.join(mixed, "bucket", "left_semi"), "unsettled")
+
+
+def drawn(rows: DataFrame, draw: int) -> DataFrame:
+    """``a, b``: each line with one drawn from its bucket, if they are not linked yet."""
+    pick = F.min_by(F.struct(F.col("id").alias("b"), F.col("component").alias("other")),
+                    F.xxhash64("id", F.lit(draw))).alias("pick")
+    picks = rows.groupBy("bucket").agg(pick).select("bucket", "pick.*")
+    return _pairs(rows.join(picks, "bucket").where("component <> other").select(F.col("id").alias("a"), "b"))
 
 
 def rare_pairs(sets: DataFrame, similar: float) -> DataFrame:
@@ -135,28 +197,36 @@ def rare_pairs(sets: DataFrame, similar: float) -> DataFrame:
             .select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct())
 
 
-def _alike(pairs: DataFrame, sets: DataFrame, similar: float) -> DataFrame:
-    """The ``pairs`` whose sets have a Jaccard similarity of at least ``similar``."""
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    return (pairs.join(sets.select(F.col("key").alias("a"), F.col("set").alias("of_a")), "a")
-            .join(sets.select(F.col("key").alias("b"), F.col("set").alias("of_b")), "b")
-            .where(both >= similar * (F.size("of_a") + F.size("of_b") - both) - 1e-6).select("a", "b"))
-
-
 def similar_lines(lines: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """``a, b``: digests of different lines that are similar; they link all lines that
     are similar and share a bucket."""
-    placed = stored(signatures(lines), "signatures").select("key", F.explode("buckets").alias("bucket"))
-    ends = stored(bucket_ends(placed), "buckets")
-    pairs = stored(candidates(placed, ends), "candidates")
-    wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    texts = (lines.select(_digest(F.col("line")).alias("key"), "line")
-             .join(wanted, "key", "left_semi").dropDuplicates(["key"]))
-    sets = stored(shingles(texts).groupBy("key").agg(F.collect_set(F.xxhash64("shingle")).alias("set")), "sets")
-    linked = stored(_alike(pairs, sets, similar), "linked")
-    rest = stored(unsettled(placed, ends, connected_components(linked)), "unsettled")
-    more = stored(rare_pairs(sets.join(rest, "key"), similar), "candidates")
-    return linked.union(_alike(more, sets, similar))
+    named = lines.select(line_id(F.col("line")).alias("id"), "line")
+    placed = (stored(named.select("id", line_buckets("line").alias("buckets")).distinct(), "signatures")
+              .select("id", F.explode("buckets").alias("bucket")))
+    shared = stored(placed.join(bucket_ends(placed), "bucket"), "buckets")
+    texts = stored(named.join(shared.select("id").distinct(), "id", "left_semi").distinct(), "texts")
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        sides = (texts.select(F.col("id").alias(side), F.col("line").alias(f"line_{side}")) for side in "ab")
+        both = reduce(lambda found, side: found.join(side, side.columns[0]), sides, pairs)
+        return stored(both.where(similarity("line_a", "line_b") >= similar - 1e-9)
+                      .select("a", "b", _digest(F.col("line_a")).alias("of_a"), _digest(F.col("line_b")).alias("of_b")),
+                      "linked")
+
+    linked = alike(_pairs(shared.select(F.col("id").alias("a"), F.explode(F.array("low", "high")).alias("b"))))
+    # Of up to three lines, comparisons with the first and the last leave no pair out.
+    rest = unsettled(shared.where("n > 3"), linked)
+    before, size, draw = None, rest.count(), 0
+    while size and (before is None or size <= before / 2):  # as long as drawing settles much
+        linked = linked.union(alike(drawn(rest, draw)))
+        rest = unsettled(rest, linked)
+        before, size, draw = size, rest.count(), draw + 1
+    if size:
+        left = rest.select(F.col("id").alias("key"), "component").distinct()
+        sets = (shingles(texts.withColumnRenamed("id", "key").join(left, "key", "left_semi"))
+                .groupBy("key").agg(F.collect_set(F.xxhash64("shingle")).alias("set")))
+        linked = linked.union(alike(rare_pairs(sets.join(left, "key"), similar)))
+    return linked.select(F.least("of_a", "of_b").alias("a"), F.greatest("of_a", "of_b").alias("b"))
 
 
 def repeated_lines(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
