@@ -3,16 +3,16 @@
 A line's shingles are its stretches of 12 characters, one from every character.
 MinHash signatures, cut into bands, bring similar lines into common buckets.
 Each line is first compared with its bucket's first and last, then with others
-drawn from it for as long as that settles at least half of what is left; so large groups of near copies
-are linked without forming their pairs.  Buckets that still hold unlinked lines are
-settled by an exact join: of two similar lines, the rarest fifth or so of the
-shingles must have one in common.  Variants of one template differ in just those,
-so they meet only where they are alike.  A pair counts only if the exact Jaccard
-similarity of the shingles is high enough.  Linked lines form components of a
-distributed graph, of which the first occurrence stays.
+drawn from it for as long as that settles at least half of what is left; so large
+groups of near copies are linked without forming their pairs.  Buckets that still
+hold unlinked lines are settled by an exact join: of two similar lines, the rarest
+fifth or so of the shingles must have one in common.  Variants of one template
+differ in just those, so they meet only where they are alike.  A pair counts only if
+the exact Jaccard similarity of the shingles is high enough.  Linked lines form
+components of a distributed graph, of which the first occurrence stays.
 
 Shingles are hashed in Arrow batches: as SQL rows, one for each character of the
-corpus, they cost ten times as much.  Equal lines share one digest and are one node
+corpus, they cost about ten times as much.  Equal lines share one digest and are one node
 from the start.
 """
 
