@@ -158,6 +158,39 @@ def quarantine(lines: DataFrame, files: DataFrame | None = None,
     return bad_files.unionByName(bad_lines)
 
 
+def renamed_layouts(lines: DataFrame) -> DataFrame:
+    """Files with another header than the normal one that still names what a row needs.
+
+    Columns: ``file, climate_id, width, places``; ``places`` says where the file has
+    each column of the normal layout, counted from 0, and -1 for those that it lacks.
+    """
+    header = (stripped_lines(lines).where(F.col("line_no") == HEADER_LINE)
+              .groupBy("file").agg(F.max(field_values(F.col("text"))).alias("names")))
+    normal = F.array(*[F.lit(n) for n in NORMAL_LAYOUT])
+    usable = (F.array_contains("names", "Date/Time") & F.array_contains("names", "Weather")
+              & (F.size(F.array_distinct("names")) == F.size("names")))
+    places = F.transform(normal, lambda name: (F.array_position("names", name) - 1).cast("int"))
+    return (header.where(usable)
+            .join(export_files(lines).where(~F.col("layout_ok")).select("file", "climate_id"), "file")
+            .select("file", "climate_id", F.size("names").alias("width"), places.alias("places")))
+
+
+def recovered_observations(lines: DataFrame) -> DataFrame:
+    """Observations of the files that cleaning sets aside for their header.
+
+    Fields are taken by the names in the file's own header, so the order of its columns
+    doesn't matter.  Columns that it lacks are NULL; lines of another width are left out.
+    """
+    body = (stripped_lines(lines).where((F.col("line_no") > HEADER_LINE) & (F.col("text") != ""))
+            .select("file", "line_no", "text"))
+    known = join_small(body, renamed_layouts(lines), "file", "inner").withColumn("own", field_values(F.col("text")))
+    ordered = F.transform("places", lambda place: F.get("own", place))
+    rows = known.where(F.size("own") == F.col("width")).select(
+        "file", "line_no", "climate_id", F.lit(True).alias("layout_ok"), ordered.alias("values"),
+        F.lit(len(NORMAL_LAYOUT)).alias("n_fields"))
+    return typed_observations(station_data_rows(lines, body=rows))
+
+
 def preamble(lines: DataFrame) -> DataFrame:
     """Station facts, time-zone note and legend codes of every file."""
     head = stripped_lines(lines).where(F.col("line_no") <= PREAMBLE_LINES)
@@ -221,3 +254,19 @@ def merge_observations(current: DataFrame | None, obs: DataFrame) -> DataFrame:
 
 def labelled(obs: DataFrame) -> DataFrame:
     return obs.withColumn("label", weather_label(F.col("weather")))
+
+
+def classes_ahead(current: DataFrame, hours: list[int]) -> DataFrame:
+    """``climate_id, obs_time, now`` and, as ``ahead_<n>``, the weather class ``n`` hours later.
+
+    ``current`` has one row per station and hour.  A class is NULL where the station
+    has no row exactly that much later.
+    """
+    each = labelled(current).select("climate_id", "obs_time", "label",
+                                    F.explode(F.array(*map(F.lit, [0, *hours]))).alias("after"))
+    seen_from = F.col("obs_time") - F.make_dt_interval(hours=F.col("after"))
+    at = lambda n: F.max(F.when(F.col("after") == n, F.col("label")))
+    return (each.select("climate_id", seen_from.alias("obs_time"), "after", "label")
+            .groupBy("climate_id", "obs_time")
+            .agg(at(0).alias("now"), *[at(n).alias(f"ahead_{n}") for n in hours])
+            .where("now IS NOT NULL"))

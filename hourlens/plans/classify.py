@@ -12,6 +12,8 @@ scores the test side.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -30,6 +32,7 @@ from hourlens.functions.timekeys import fold_of, hash_bucket, hour_side
 from hourlens.operators import bayes
 from hourlens.operators import frames as fr
 from hourlens.operators import models as ml
+from hourlens.operators import stations as st
 from hourlens.operators.tides import tide_readings
 from hourlens.plans import frames as frame_jobs
 from hourlens.plans import tides as tide_jobs
@@ -41,6 +44,7 @@ FRAME_WIDTH, FRAME_HEIGHT = 16, 12
 N_HIST_SLOTS = 48
 REG_PARAMS = [0.0, 0.01, 0.1]
 LEVEL_PENALTY = 1.0
+FORECAST_HOURS = [1, 3, 6]
 SAVED_PREDICTION = ("path string, file string, line_no int, obs_time string, label bigint, "
                     "prediction bigint, probability array<double>")
 
@@ -504,6 +508,45 @@ def regress_tide_level(spark: SparkSession, tables_dir: str, out_dir: str | None
     return report
 
 
+def forecast_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frames with their pixels, the weather class of their hour and those of later hours."""
+    obs = wx.observations(spark, tables_dir)
+    keys = _small_frame_keys(spark, tables_dir, obs).select("path", "climate_id", "obs_time", "src_file", "src_row")
+    classes = st.classes_ahead(st.current_observations(obs), FORECAST_HOURS)
+    with_px = fr.attach_pixels(keys.join(classes, ["climate_id", "obs_time"]),
+                               frame_jobs.frames_with_row_ids(spark, tables_dir), "color")
+    return with_px.select("path", "now", *[f"ahead_{n}" for n in FORECAST_HOURS],
+                          F.col("pixels").alias("features"), hour_side(F.col("obs_time")).alias("side"))
+
+
+def forecast_weather(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Weather classes of later hours from colour pixels, against weather that stays as it is.
+
+    One row per horizon.  Without test examples both accuracies are NULL; without
+    training examples there is no model, and only that of staying weather is known.
+    """
+    out_dir = out_dir or work_dir(spark, "forecast_weather")
+    frames = stored(spark, forecast_examples(spark, tables_dir), f"{out_dir}/examples")
+    sizes, parts = [], []
+    for hours in FORECAST_HOURS:
+        examples = frames.withColumn("label", F.col(f"ahead_{hours}")).where("label IS NOT NULL")
+        train, test, n_train = sides(examples)
+        scored = (ml.fit_and_score("logistic", train, test, index_labels=False) if n_train
+                  else test.withColumn("prediction", F.lit(None).cast("bigint")))
+        sizes.append((hours, n_train))
+        parts.append(scored.select("path", F.lit(hours).alias("horizon_hours"), "label", "prediction", "now"))
+    forecasts = files.write_and_reload(spark, reduce(DataFrame.unionByName, parts), f"{out_dir}/forecasts")
+    share = lambda guess: F.avg((F.col(guess) == F.col("label")).cast("double"))
+    scores = forecasts.groupBy("horizon_hours").agg(
+        F.count("*").alias("n_test"), share("prediction").alias("accuracy"), share("now").alias("persistence_accuracy"))
+    report = (spark.createDataFrame(sizes, "horizon_hours int, n_train bigint").join(scores, "horizon_hours", "left")
+              .select("horizon_hours", "n_train", F.coalesce("n_test", F.lit(0)).cast("bigint").alias("n_test"),
+                      "accuracy", "persistence_accuracy"))
+    report = files.write_and_reload(spark, report, f"{out_dir}/report")
+    frames.unpersist()
+    return report
+
+
 def worst_errors(saved: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` wrong predictions of each label that the model was surest of.
 

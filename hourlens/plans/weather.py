@@ -273,6 +273,16 @@ def station_export_quarantine(spark: SparkSession, tables_dir: str,
     return files.write_and_reload(spark, st.quarantine(_lines(spark, tables_dir)), out_dir)
 
 
+def recover_quarantined_exports(spark: SparkSession, tables_dir: str,
+                                out_dir: str | None = None) -> DataFrame:
+    """Observations of exports in other layouts, read by the column names of each file.
+
+    None of these files is in ``clean_weather_exports``, so the two tables can be appended.
+    """
+    out_dir = out_dir or work_dir(spark, "recover_quarantined_exports")
+    return files.write_and_reload(spark, st.recovered_observations(_lines(spark, tables_dir)), out_dir)
+
+
 def observations_csv_roundtrip(spark: SparkSession, tables_dir: str,
                                out_dir: str | None = None) -> DataFrame:
     """Write the observations as headerless CSV and read them back, value for value."""
