@@ -2,14 +2,14 @@
 
 A line's shingles are its stretches of 12 characters, one from every character.
 MinHash signatures, cut into bands, bring similar lines into common buckets.
-Each line is first compared with its bucket's first and last, then with others
-drawn from it for as long as that settles at least half of what is left; so large
-groups of near copies are linked without forming their pairs.  Buckets that still
-hold unlinked lines are settled by an exact join: of two similar lines, the rarest
-fifth or so of the shingles must have one in common.  Variants of one template
-differ in just those, so they meet only where they are alike.  A pair counts only if
-the exact Jaccard similarity of the shingles is high enough.  Linked lines form
-components of a distributed graph, of which the first occurrence stays.
+Each line is first compared with its bucket's first and last.  While many are left,
+they are compared with others drawn from the bucket, for as long as that settles at
+least half of them; so large groups of near copies are linked without forming their
+pairs.  Buckets that still hold unlinked lines are settled by an exact join: of two
+similar lines, the rarest fifth or so of the shingles must have one in common.
+Variants of one template differ in just those, so they meet only where they are alike.
+A pair counts only if the exact Jaccard similarity of the shingles is high enough.
+Linked lines form components of a distributed graph, of which the first occurrence stays.
 
 Shingles are hashed in Arrow batches: as SQL rows, one for each character of the
 corpus, they cost about ten times as much.  Equal lines share one digest and are one node
@@ -18,9 +18,8 @@ from the start.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache, reduce
-from operator import or_
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,36 +31,17 @@ from hourlens.llm.components import connected_components
 from hourlens.llm.tables import documents, stored
 
 SIMILAR = 0.8
-BANDS, ROWS = 6, 2  # 99.8 % of pairs at 0.8 share a band
+BANDS, ROWS = 9, 3  # 99.8 % of pairs at 0.8 share a band
 SHINGLE = 12
 _CHUNK = 1 << 20  # characters hashed at a time
-# Blocks of a line, each reaching into the next, so that no shingle is looked up far from a start.
-_BLOCK = 64
-_BLOCKS = rf"(?s)(?=(.{{{SHINGLE},{_BLOCK + SHINGLE - 1}}}|^.+)).{{1,{_BLOCK}}}"
+_FEW_LINKS = 200_000  # links that one task joins
+_FEW_ROWS = 1_000_000  # bucket rows that the exact join takes without further drawing
 
 
 def _digest(text: Column) -> Column:
     return F.unhex(F.md5(text))
 
 
-def _blocks(line: Column) -> Column:
-    """``line`` in overlapping blocks; its words count as parted by single spaces."""
-    uneven = reduce(or_, (line.contains(gap) for gap in ("  ", "\t", "\r", "\v", "\f")))
-    spaced = F.when(uneven, F.regexp_replace(line, r"\s+", " ")).otherwise(line)
-    return F.regexp_extract_all(F.trim(spaced), F.lit(_BLOCKS), 1)
-
-
-def _starts(block: Column) -> Column:
-    return F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(block) - (SHINGLE - 1)))
-
-
-def shingles(lines: DataFrame) -> DataFrame:
-    """``key, shingle``: every stretch of 12 characters of each ``line``; a shorter line is one."""
-    return (lines.select("key", F.explode(_blocks(F.col("line"))).alias("block"))
-            .select("key", "block", F.explode(_starts(F.col("block"))).alias("at"))
-            .select("key", F.col("block").substr(F.col("at"), F.lit(SHINGLE)).alias("shingle")))
-
-
 def text_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, text_key, line_no, line`` of every line with a word in it.
 
@@ -93,14 +73,23 @@ def _hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return h ^ (h >> np.uint64(32)), np.cumsum(sizes - SHINGLE + 1) - (sizes - SHINGLE + 1)
 
 
-def _chunks(lines: list[str]) -> Iterator[list[str]]:
-    """``lines`` in runs of about ``_CHUNK`` characters."""
-    first, size = 0, 0
-    for i, line in enumerate(lines):
-        size += len(line)
-        if size >= _CHUNK or i == len(lines) - 1:
-            yield lines[first:i + 1]
-            first, size = i + 1, 0
+def _runs(sizes: Iterable[int]) -> Iterator[slice]:
+    """Successive rows in runs of about ``_CHUNK`` characters."""
+    first = size = last = 0
+    for last, more in enumerate(sizes, 1):
+        size += more
+        if size >= _CHUNK:
+            yield slice(first, last)
+            first, size = last, 0
+    if first < last:
+        yield slice(first, last)
+
+
+def _sets(lines: list[str]) -> np.ndarray:
+    """The different shingles of each line, sorted: its number in the upper 24 bits, a hash below."""
+    h, starts = _hashes(lines)
+    number = np.repeat(np.arange(len(lines), dtype=np.uint64), np.diff(starts, append=len(h)))
+    return np.unique(number << np.uint64(40) | h >> np.uint64(24))
 
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
@@ -111,7 +100,9 @@ def line_buckets(lines: pa.Array) -> pa.Array:
     chance, so one hash per shingle serves all minima.
     """
     found = [np.empty((0, BANDS), np.uint64)]
-    for chunk in _chunks(lines.to_pylist()):
+    lines = lines.to_pylist()
+    for run in _runs(map(len, lines)):
+        chunk = lines[run]
         h, starts = _hashes(chunk)
         low = h.astype(np.uint32)
         least = [np.minimum.reduceat(low ^ np.uint32(i * 0x9E3779B1 & 0xFFFFFFFF), starts).astype(np.uint64)
@@ -128,16 +119,29 @@ def line_buckets(lines: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, BANDS, dtype=np.int32), values)
 
 
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def shingle_set(lines: pa.Array) -> pa.Array:
+    """Hashes of the different shingles of a line."""
+    lines, sets = lines.to_pylist(), []
+    for run in _runs(map(len, lines)):
+        keys = _sets(lines[run])
+        ends = np.cumsum(np.bincount((keys >> np.uint64(40)).astype(np.int64)))
+        sets += np.split((keys & np.uint64((1 << 40) - 1)).astype(np.int64), ends[:-1])
+    return pa.array(sets, pa.list_(pa.int64()))
+
+
 @F.arrow_udf(T.DoubleType())
 def similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     """Jaccard similarity of the shingles of two lines."""
-    shingle_set = lru_cache(256)(lambda line: np.unique(_hashes([line])[0]))
-    shares = []
-    for one, other in zip(a.to_pylist(), b.to_pylist()):
-        one, other = shingle_set(one), shingle_set(other)
-        both = len(np.intersect1d(one, other, assume_unique=True))
-        shares.append(both / (len(one) + len(other) - both))
-    return pa.array(shares, pa.float64())
+    a, b = a.to_pylist(), b.to_pylist()
+    shares = [np.empty(0)]
+    for run in _runs(len(one) + len(other) for one, other in zip(a, b)):
+        one, other = _sets(a[run]), _sets(b[run])
+        both = np.intersect1d(one, other, assume_unique=True)
+        one, other, both = (np.bincount((keys >> np.uint64(40)).astype(np.int64), minlength=run.stop - run.start)
+                            for keys in (one, other, both))
+        shares.append(both / (one + other - both))
+    return pa.array(np.concatenate(shares), pa.float64())
 
 
 def line_id(line: Column) -> Column:
@@ -157,7 +161,7 @@ def _pairs(pairs: DataFrame) -> DataFrame:
 
 def unsettled(crowded: DataFrame, linked: DataFrame) -> DataFrame:
     """``bucket, id, component`` of the rows of ``crowded`` whose bucket holds several components."""
-    groups = connected_components(linked).withColumnRenamed("node", "id")
+    groups = connected_components(linked, _FEW_LINKS).withColumnRenamed("node", "id")
     named = crowded.select("bucket", "id").join(groups, "id", "left").select(
         "bucket", "id", F.coalesce("component", "id").alias("component"))
     mixed = (named.groupBy("bucket").agg(F.min("component").alias("one"), F.max("component").alias("other"))
@@ -180,11 +184,13 @@ def rare_pairs(sets: DataFrame, similar: float) -> DataFrame:
     rarest shingles first.  Two sets that share enough have their first common
     shingle so early in both that enough can still follow.
     """
-    each = sets.select("key", "component", F.size("set").alias("size"), F.explode("set").alias("h"))
+    # Short rows, since there is one for each shingle.
+    sizes = sets.select("key", "component", F.size("set").alias("size"))
+    each = sets.select("key", F.explode("set").alias("h"))
     # Shingles of one line only come first in the order, so counting them is enough.
     shared = each.groupBy("h").agg(F.count("*").alias("times")).where("times > 1")
     line = Window.partitionBy("key")
-    early = stored(each.join(shared, "h")
+    early = stored(each.join(shared, "h").join(sizes, "key")
                    .withColumn("at", F.col("size") - F.count("*").over(line)
                                + F.row_number().over(line.orderBy("times", "h")))
                    .where(F.col("at") <= F.col("size") - F.ceil(similar * F.col("size") - 1e-6) + 1)
@@ -217,15 +223,15 @@ def similar_lines(lines: DataFrame, similar: float = SIMILAR) -> DataFrame:
     # Of up to three lines, comparisons with the first and the last leave no pair out.
     rest = unsettled(shared.where("n > 3"), linked)
     before, size, draw = None, rest.count(), 0
-    while size and (before is None or size <= before / 2):  # as long as drawing settles much
+    while size > _FEW_ROWS and (before is None or size <= before / 2):  # as long as drawing settles much
         linked = linked.union(alike(drawn(rest, draw)))
         rest = unsettled(rest, linked)
         before, size, draw = size, rest.count(), draw + 1
     if size:
         left = rest.select(F.col("id").alias("key"), "component").distinct()
-        sets = (shingles(texts.withColumnRenamed("id", "key").join(left, "key", "left_semi"))
-                .groupBy("key").agg(F.collect_set(F.xxhash64("shingle")).alias("set")))
-        linked = linked.union(alike(rare_pairs(sets.join(left, "key"), similar)))
+        sets = (texts.select(F.col("id").alias("key"), "line").join(left, "key")
+                .select("key", "component", shingle_set("line").alias("set")))
+        linked = linked.union(alike(rare_pairs(sets, similar)))
     return linked.select(F.least("of_a", "of_b").alias("a"), F.greatest("of_a", "of_b").alias("b"))
 
 
@@ -240,7 +246,7 @@ def repeated_lines(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     lines = text_lines(docs)
     places = stored(lines.select("doc_id", "text_key", "line_no", _digest(F.col("line")).alias("key")),
                     "places")
-    group = connected_components(similar_lines(lines, similar)).withColumnRenamed("node", "key")
+    group = connected_components(similar_lines(lines, similar), _FEW_LINKS).withColumnRenamed("node", "key")
     place = F.struct("doc_id", "line_no", "text_key")
     named = stored(places.join(stored(group, "groups"), "key", "left")
                    .select(place.alias("place"), F.coalesce("component", "key").alias("line")), "named")

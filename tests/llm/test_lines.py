@@ -5,13 +5,15 @@ from __future__ import annotations
 import random
 import re
 
-from pyspark.sql import functions as F
+import pytest
 
+from hourlens.llm import lines as operator
+from hourlens.llm.components import connected_components
 from hourlens.llm.lines import (document_line_copies, drop_repeated_lines, repeated_lines,
-                                shingles, similar_lines, text_lines)
+                                shingle_set, similar_lines, text_lines)
 
 
-def shingle_set(line: str) -> set[str]:
+def plain_shingles(line: str) -> set[str]:
     line = " ".join(line.split())
     return {line[i:i + 12] for i in range(max(1, len(line) - 11))}
 
@@ -34,7 +36,7 @@ def made_up_lines() -> list[str]:
 def test_components_recall_brute_force(spark):
     lines = made_up_lines()
     docs = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "doc_id bigint, text string")
-    sets = [shingle_set(line) for line in lines]
+    sets = [plain_shingles(line) for line in lines]
     links = [(i, j) for i in range(len(lines)) for j in range(i)
              if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
     first = {r["doc_id"]: r["kept_doc_id"] for r in repeated_lines(docs).collect()}
@@ -71,10 +73,15 @@ def test_cleaned_texts(spark, odd_documents, no_documents):
 def test_every_character_starts_a_shingle(spark):
     rows = ["to be or not", "to be or not to be", "https://example.com/a/page-one", "a\tb  c", " x ",
             "水" * 5 + "火木金土日月年時分秒", "𝒳" * 14, *("".join(map(str, range(n)))[:n] for n in range(60, 160))]
-    got = {row: set() for row in rows}
-    for r in shingles(spark.createDataFrame([(r, r) for r in rows], "key string, line string")).collect():
-        got[r["key"]].add(r["shingle"])
-    assert got == {row: shingle_set(row) for row in rows}
+    named = {}  # the hash of each shingle, the same in every line
+    for line, hashes in (spark.createDataFrame([(r,) for r in rows], "line string")
+                         .select("line", shingle_set("line")).collect()):
+        assert len(hashes) == len(set(hashes)) == len(plain_shingles(line))
+        named[line] = set(hashes)
+    assert len(named) == len(rows)
+    for a in rows:
+        for b in rows:
+            assert len(named[a] & named[b]) == len(plain_shingles(a) & plain_shingles(b))
 
 
 def kept_together(spark, couples: list[tuple[str, str]]) -> tuple[int, int]:
@@ -82,7 +89,7 @@ def kept_together(spark, couples: list[tuple[str, str]]) -> tuple[int, int]:
     docs = spark.createDataFrame([(i, "\n".join(c)) for i, c in enumerate(couples)], "doc_id bigint, text string")
     first = {(r["doc_id"], r["line_no"]): (r["kept_doc_id"], r["kept_line_no"])
              for r in repeated_lines(docs).collect()}
-    sets = [(shingle_set(a), shingle_set(b)) for a, b in couples]
+    sets = [(plain_shingles(a), plain_shingles(b)) for a, b in couples]
     alike = [i for i, (a, b) in enumerate(sets) if len(a & b) >= 0.8 * len(a | b)]
     return sum(first.get((i, 0), (i, 0)) == first.get((i, 1)) for i in alike), len(alike)
 
@@ -100,8 +107,10 @@ def test_changed_numbers_among_short_words(spark):
     assert together >= 0.99 * links > 200
 
 
-def test_similar_variants_of_a_crowded_template(spark):
+@pytest.mark.parametrize("few_rows", [0, 1_000_000])
+def test_similar_variants_of_a_crowded_template(spark, monkeypatch, few_rows):
     """One made-up notice under 2,000 names; each name has a second spelling."""
+    monkeypatch.setattr(operator, "_FEW_ROWS", few_rows)
     pick, couples = random.Random(3), []
     for _ in range(2000):
         name = "".join(pick.choices("abcdefghijklmnopqrstuvwxyz ", k=40))
@@ -123,3 +132,13 @@ def test_columns_named_like_helpers(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, gone int, of string, of_text boolean")
     got = sorted(map(tuple, drop_repeated_lines(docs).collect()))
     assert got == [rows[0], (2, "", 6, "y", True)]
+
+
+def test_last_links_joined_in_one_task(spark):
+    pick = random.Random(5)
+    links = [(pick.randrange(400), pick.randrange(400)) for _ in range(220)] + [(None, 1), (3, None), (7, 7)]
+    pairs = spark.createDataFrame(links, "a long, b long")
+    want = sorted(map(tuple, connected_components(pairs).collect()))
+    for one_task in (60, 1000):
+        assert sorted(map(tuple, connected_components(pairs, one_task).collect())) == want
+    assert connected_components(pairs.limit(0), 1000).count() == 0
