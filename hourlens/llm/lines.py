@@ -2,9 +2,9 @@
 
 A line's shingles are its stretches of 12 characters, one from every character.
 MinHash signatures, cut into bands, bring similar lines into common buckets.
-Each line is first compared with its bucket's first and last.  While many are left,
-they are compared with others drawn from the bucket, for as long as that settles at
-least half of them; so large groups of near copies are linked without forming their
+Each line is first compared with its bucket's first and last.  While crowded buckets are
+left, lines are compared with others drawn from theirs, for as long as that settles at
+least half of those; so large groups of near copies are linked without forming their
 pairs.  Buckets that still hold unlinked lines are settled by an exact join: of two
 similar lines, the rarest fifth or so of the shingles must have one in common.
 Variants of one template differ in just those, so they meet only where they are alike.
@@ -35,7 +35,7 @@ BANDS, ROWS = 9, 3  # 99.8 % of pairs at 0.8 share a band
 SHINGLE = 12
 _CHUNK = 1 << 20  # characters hashed at a time
 _FEW_LINKS = 200_000  # links that one task joins
-_FEW_ROWS = 1_000_000  # bucket rows that the exact join takes without further drawing
+_CROWDED = 100  # lines in a bucket from which on others are drawn before the exact join
 
 
 def _digest(text: Column) -> Column:
@@ -169,6 +169,12 @@ def unsettled(crowded: DataFrame, linked: DataFrame) -> DataFrame:
     return stored(named.join(mixed, "bucket", "left_semi"), "unsettled")
 
 
+def crowded_rows(rows: DataFrame) -> int:
+    """How many of ``rows`` are in a crowded bucket."""
+    sizes = rows.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > _CROWDED)
+    return sizes.agg(F.sum("n")).first()[0] or 0
+
+
 def drawn(rows: DataFrame, draw: int) -> DataFrame:
     """``a, b``: each line with one drawn from its bucket, if they are not linked yet."""
     pick = F.min_by(F.struct(F.col("id").alias("b"), F.col("component").alias("other")),
@@ -222,15 +228,15 @@ def similar_lines(lines: DataFrame, similar: float = SIMILAR) -> DataFrame:
     linked = alike(_pairs(shared.select(F.col("id").alias("a"), F.explode(F.array("low", "high")).alias("b"))))
     # Of up to three lines, comparisons with the first and the last leave no pair out.
     rest = unsettled(shared.where("n > 3"), linked)
-    before, size, draw = None, rest.count(), 0
-    while size > _FEW_ROWS and (before is None or size <= before / 2):  # as long as drawing settles much
+    before, draw = None, 0
+    while (size := crowded_rows(rest)) and (before is None or size <= before / 2):
         linked = linked.union(alike(drawn(rest, draw)))
         rest = unsettled(rest, linked)
-        before, size, draw = size, rest.count(), draw + 1
-    if size:
+        before, draw = size, draw + 1
+    if not rest.isEmpty():
         left = rest.select(F.col("id").alias("key"), "component").distinct()
-        sets = (texts.select(F.col("id").alias("key"), "line").join(left, "key")
-                .select("key", "component", shingle_set("line").alias("set")))
+        sets = stored(texts.select(F.col("id").alias("key"), "line").join(left, "key")
+                      .select("key", "component", shingle_set("line").alias("set")), "sets")
         linked = linked.union(alike(rare_pairs(sets, similar)))
     return linked.select(F.least("of_a", "of_b").alias("a"), F.greatest("of_a", "of_b").alias("b"))
 

@@ -107,10 +107,10 @@ def test_changed_numbers_among_short_words(spark):
     assert together >= 0.99 * links > 200
 
 
-@pytest.mark.parametrize("few_rows", [0, 1_000_000])
-def test_similar_variants_of_a_crowded_template(spark, monkeypatch, few_rows):
+@pytest.mark.parametrize("crowded", [100, 1_000_000])
+def test_similar_variants_of_a_crowded_template(spark, monkeypatch, crowded):
     """One made-up notice under 2,000 names; each name has a second spelling."""
-    monkeypatch.setattr(operator, "_FEW_ROWS", few_rows)
+    monkeypatch.setattr(operator, "_CROWDED", crowded)
     pick, couples = random.Random(3), []
     for _ in range(2000):
         name = "".join(pick.choices("abcdefghijklmnopqrstuvwxyz ", k=40))
