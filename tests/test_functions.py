@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from hourlens.functions.labels import tide_label, weather_label
-from hourlens.functions.pixels import color_values, grey_values, valid_image
+from hourlens.functions.pixels import byte_values, color_values, grey_values, valid_image
 from hourlens.functions.text import field_values, strip_line
 from hourlens.functions.timekeys import capture_time, frame_id, hour_floor, hour_side, minute_text
 
@@ -109,3 +109,14 @@ def test_split_side_depends_only_on_the_hour(spark):
     assert one == many
     share = sum(v == "train" for v in one.values()) / len(one)
     assert 0.5 < share < 0.7
+
+
+def test_time_keys_name_their_input_once():
+    """Spark evaluates an expression again for each mention of it."""
+    assert str(hour_floor(capture_time(F.col("name_of_frame")))).count("name_of_frame") == 1
+
+
+def test_every_byte_value_and_empty_data(spark):
+    rows = [(bytes(range(256)),), (b"",), (None,)]
+    got = spark.createDataFrame(rows, "data binary").select(byte_values(F.col("data"))).collect()
+    assert [r[0] for r in got] == [list(range(256)), [], None]
