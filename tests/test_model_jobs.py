@@ -161,3 +161,9 @@ def test_whole_analysis(spark, sf01, weather_rows, tide_rows, job):
     frames = spark.read.parquet(f"{out}/frames")
     values = 1 if model == "logistic_grey" else 3
     assert frames.where(F.size("pixels") != values * F.col("height") * F.col("width")).isEmpty()
+
+
+def test_solvers_have_the_memory_for_their_own_copy(weather_rows):
+    """Examples are read from their files, and machines are fitted one after the other."""
+    assert not weather_rows.is_cached and "vec" in weather_rows.columns
+    assert ml.estimator("svm_ovr").getParallelism() == 1
