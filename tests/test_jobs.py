@@ -124,6 +124,29 @@ def test_near_duplicates_are_exact_and_found(spark):
         assert d == pytest.approx(true[k])
 
 
+def test_near_duplicates_of_a_busy_camera_are_all_found(spark):
+    # Made-up frames: pictures just within the radius of another, and a camera that showed one for long.
+    rng = np.random.default_rng(3)
+    rows = []
+    for base in range(40):
+        img = rng.integers(60, 190, 192) + rng.integers(-50, 50)
+        for copy in range(3):
+            rows.append((f"p{base}-{copy}", np.clip(img + copy * 4 * rng.choice([-1, 1]), 0, 255)))
+    rows += [(f"still{n}", rows[0][1]) for n in range(50)]
+    df = spark.createDataFrame([(path, 1, img.tolist()) for path, img in rows],
+                               "path string, camera_id bigint, pixels array<int>")
+    true = {}
+    for a, one in rows:
+        for b, other in rows:
+            distance = float(np.linalg.norm(one - other))
+            if a < b and distance <= 60.0:
+                true[a, b] = distance
+    for size in (20, 1000):  # frames of many blocks, and of one
+        got = near_duplicate_pairs(df, 60.0, max_rows=size).collect()
+        assert len(got) == len(true)
+        assert {(r.path_a, r.path_b): r.distance for r in got} == pytest.approx(true)
+
+
 def test_upsert_is_independent_of_batching(spark, sf01):
     one = weather.upsert_weather_exports(spark, sf01, n_batches=1).collect()
     many = weather.upsert_weather_exports(spark, sf01, n_batches=5).collect()
