@@ -64,8 +64,8 @@ def analysis_report(spark: SparkSession, tables_dir: str, out_dir: str | None =
     tide_ex = cl.stored(spark, tide_ex, f"{out_dir}/tide_examples")
     model = "logistic_grey" if grey else "logistic"
     weather_row, weather_scored = cl.fit_task(weather_ex, "weather", "logistic",
-                                              index_labels=False)
-    tide_row, tide_scored = cl.fit_task(tide_ex, "tide", "logistic")
+                                              index_labels=False, scored_dir=f"{out_dir}/scored/weather")
+    tide_row, tide_scored = cl.fit_task(tide_ex, "tide", "logistic", scored_dir=f"{out_dir}/scored/tide")
     files.write_json(weather_scored.select(*cl.WEATHER_KEYS, "label", "prediction",
                                            cl.padded_probability().alias("probability")),
                      f"{out_dir}/predictions/weather")

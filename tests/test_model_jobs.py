@@ -72,6 +72,17 @@ def test_each_model_separates_clear_groups(spark, model):
     assert row.first()["accuracy"] == 1.0
 
 
+def test_scored_rows_are_kept_and_reported_from(spark):
+    """Made-up examples: the report needs neither the model nor the examples again."""
+    rows = [(i % 2, [90 * (i % 2), 5], "test" if i % 3 == 0 else "train") for i in range(30)]
+    examples = classify.stored(spark, spark.createDataFrame(rows, "label bigint, features array<int>, side string"),
+                               work_dir(spark, "clear"))
+    kept = work_dir(spark, "scored")
+    row, scored = classify.fit_task(examples, "groups", "naive_bayes", scored_dir=kept)
+    assert set(scored.inputFiles()) == set(row.inputFiles()) == set(spark.read.parquet(kept).inputFiles())
+    check_report(row.first(), scored, examples, "groups", "naive_bayes")
+
+
 @pytest.mark.parametrize("job", WEATHER_JOBS, ids=lambda job: job.__name__)
 def test_weather_job(spark, sf01, weather_rows, job):
     model, must_beat = WEATHER_JOBS[job]
