@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections import Counter
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -83,6 +84,20 @@ def test_scored_rows_are_kept_and_reported_from(spark):
     check_report(row.first(), scored, examples, "groups", "naive_bayes")
 
 
+def test_cross_validation_keeps_no_copy_of_the_folds(spark, monkeypatch):
+    """Made-up examples; the solver has a copy of its own, so caching them would take twice the memory."""
+    start = datetime(2016, 1, 1)
+    rows = [(start + timedelta(hours=i), i % 2, [90 * (i % 2) + i % 7, 5], "train") for i in range(60)]
+    examples = spark.createDataFrame(rows, "obs_time timestamp_ntz, label bigint, features array<int>, side string")
+    monkeypatch.setattr(classify, "build_weather_examples", lambda *_: examples)
+    cached = []
+    monkeypatch.setattr(type(examples), "cache", lambda df: cached.append(df) or df)
+    found = classify.cross_validate_weather(spark, "made-up").collect()
+    assert not cached
+    assert [(r["reg_param"], r["n_examples"], r["mean_accuracy"], r["chosen"]) for r in found] == [
+        (0.0, 60, 1.0, True), (0.01, 60, 1.0, False), (0.1, 60, 1.0, False)]
+
+
 @pytest.mark.parametrize("job", WEATHER_JOBS, ids=lambda job: job.__name__)
 def test_weather_job(spark, sf01, weather_rows, job):
     model, must_beat = WEATHER_JOBS[job]
