@@ -30,13 +30,15 @@ def day_of(time: Column) -> Column:
 
 
 def read_partitioned(spark: SparkSession, table_dir: str, periods: list[str] | None = None) -> DataFrame | None:
-    """The table's rows, of all or some ``periods``; None if nothing was written yet."""
+    """The table's rows, of all or some ``periods``; None if nothing was written there yet.
+
+    Only the folders of those ``periods`` are listed, so a batch costs no more as the table grows.
+    """
+    folders = table_dir if periods is None else f"{table_dir}/{PERIOD}={{{','.join(periods)}}}"
     try:
-        schema = spark.read.parquet(table_dir).drop(PERIOD).schema
+        return spark.read.option("basePath", table_dir).parquet(folders).drop(PERIOD)
     except AnalysisException:
         return None
-    table = spark.read.schema(schema.add(PERIOD, "string")).parquet(table_dir)  # a name, not a date
-    return (table if periods is None else table.where(F.col(PERIOD).isin(periods))).drop(PERIOD)
 
 
 def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame, merge: Merge, period: Column) -> list[str]:

@@ -40,6 +40,20 @@ def test_a_batch_replaces_only_its_own_months(spark):
     assert merge([]) == []
 
 
+def test_a_batch_opens_only_its_own_months(spark):
+    table, opened = work_dir(spark, "by-month"), []
+
+    def merge(current, batch):
+        opened.append(None if current is None else {f.split(f"{PERIOD}=")[1][:7] for f in current.inputFiles()})
+        return keep_latest(current, batch)
+
+    for months in (range(1, 7), [3, 4], [7], [7, 2]):
+        rows = [(m, f"2017-{m:02}-05 10:00", m) for m in months]
+        merge_batch(spark, table, spark.createDataFrame(rows, "key int, at string, value int"), merge, month_of(F.col("at")))
+    assert opened == [None, {"2017-03", "2017-04"}, None, {"2017-07", "2017-02"}]
+    assert read_partitioned(spark, table).count() == 7
+
+
 def test_corrected_lines_replace_old_ones(spark, sf001):
     store, corrected = work_dir(spark, "observations"), work_dir(spark, "corrected")
     weather.upsert_weather_exports(spark, sf001, store)
