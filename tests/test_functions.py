@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from hourlens.functions.labels import tide_label, weather_label
-from hourlens.functions.pixels import byte_values, color_values, grey_values, valid_image
+from hourlens.functions.pixels import array_mean, byte_values, color_values, grey_values, valid_image
 from hourlens.functions.text import field_values, strip_line
 from hourlens.functions.timekeys import capture_time, frame_id, hour_floor, hour_side, minute_text
 
@@ -120,3 +120,11 @@ def test_every_byte_value_and_empty_data(spark):
     rows = [(bytes(range(256)),), (b"",), (None,)]
     got = spark.createDataFrame(rows, "data binary").select(byte_values(F.col("data"))).collect()
     assert [r[0] for r in got] == [list(range(256)), [], None]
+
+
+def test_mean_unpacks_an_image_once(spark):
+    rows = [((3, bytes([10, 10, 10, 20, 20, 20])),), ((1, bytes([1, 2])),), ((1, b""),), ((1, None),)]
+    images = spark.createDataFrame(rows, "image struct<nChannels: int, data: binary>")
+    means = images.select(array_mean(grey_values(F.col("image"))).alias("mean"))
+    assert [r["mean"] for r in means.collect()] == [15.0, 1.5, None, None]
+    assert means._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
