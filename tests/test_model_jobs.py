@@ -84,6 +84,14 @@ def test_scored_rows_are_kept_and_reported_from(spark):
     check_report(row.first(), scored, examples, "groups", "naive_bayes")
 
 
+def test_examples_are_stored_with_one_copy_of_their_features(spark):
+    rows = [(1, [90, 5], "train"), (2, [0, 255], "test")]
+    examples = classify.stored(spark, spark.createDataFrame(rows, "label bigint, features array<int>, side string"),
+                               work_dir(spark, "examples"))
+    assert examples.columns == ["label", "side", "vec"]
+    assert sorted((r["label"], r["vec"].toArray().tolist()) for r in examples.collect()) == [(1, [90, 5]), (2, [0, 255])]
+
+
 def test_cross_validation_keeps_no_copy_of_the_folds(spark, monkeypatch):
     """Made-up examples; the solver has a copy of its own, so caching them would take twice the memory."""
     start = datetime(2016, 1, 1)
