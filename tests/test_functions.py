@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from hourlens.functions.labels import tide_label, weather_label
-from hourlens.functions.pixels import array_mean, byte_values, color_values, grey_values, valid_image
+from hourlens.functions.pixels import (array_mean, byte_values, byte_vector, color_bytes, color_values, grey_values,
+                                       valid_image)
 from hourlens.functions.text import field_values, strip_line
 from hourlens.functions.timekeys import capture_time, frame_id, hour_floor, hour_side, minute_text
 
@@ -99,6 +100,19 @@ def test_pixels_colour_grey_and_validity(spark):
     assert out[1].c == [7, 7, 7, 255, 255, 255] and out[1].g == [7, 255]
 
 
+def test_packed_pixels_become_the_same_vectors(spark):
+    """Made-up pictures that hold every byte value, line ends among them."""
+    schema = "image struct<origin:string, height:int, width:int, nChannels:int, mode:int, data:binary>"
+    rows = [(_image(16, 16, 1, bytes(range(256))),), (_image(1, 86, 3, bytes(range(255, -1, -1)) + b"$1"),), (None,)]
+    packed = color_bytes(F.col("image"))
+    out = spark.createDataFrame(rows, schema).select(
+        color_values(F.col("image")).alias("values"), packed.alias("packed"), byte_vector(packed).alias("vec")).collect()
+    assert [r["values"] and len(r["values"]) for r in out] == [768, 258, None]
+    for row in out[:2]:
+        assert list(row["packed"]) == row["values"] == row["vec"].toArray().tolist()
+    assert out[2]["packed"] is None and out[2]["vec"] is None
+
+
 def test_split_side_depends_only_on_the_hour(spark):
     hours = [(dt.datetime(2016, 1, 1) + dt.timedelta(hours=i),) for i in range(500)]
     df = spark.createDataFrame(hours, "obs_time timestamp_ntz")

@@ -92,6 +92,16 @@ def test_examples_are_stored_with_one_copy_of_their_features(spark):
     assert sorted((r["label"], r["vec"].toArray().tolist()) for r in examples.collect()) == [(1, [90, 5]), (2, [0, 255])]
 
 
+def test_written_examples_hold_one_byte_for_each_value(spark, sf001):
+    """As vectors, they take most of a model job's time to write."""
+    out = work_dir(spark, "packed")
+    examples = classify.stored(spark, classify.build_weather_examples(spark, sf001, "bytes"), out)
+    assert dict(spark.read.parquet(out).dtypes)["features"] == "binary"
+    keys = classify.WEATHER_KEYS
+    want = ml.vectorise(classify.weather_examples(spark, sf001)).select(*keys, "label", "side", "vec")
+    assert as_multiset(examples.select(want.columns).collect()) == as_multiset(want.collect()) != []
+
+
 def test_cross_validation_keeps_no_copy_of_the_folds(spark, monkeypatch):
     """Made-up examples; the solver has a copy of its own, so caching them would take twice the memory."""
     start = datetime(2016, 1, 1)
