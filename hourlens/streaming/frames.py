@@ -15,10 +15,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourlens.functions.pixels import color_values, valid_image
+from hourlens.functions.pixels import byte_vector, color_bytes, color_values, valid_image
 from hourlens.functions.timekeys import add_hours, capture_time, frame_id
 from hourlens.operators import frames as fr
-from hourlens.operators import models as ml
 from hourlens.operators.joins import fits_broadcast
 from hourlens.operators.tides import clean_tides
 from hourlens.operators.partitioned import day_of, merge_batch, read_partitioned
@@ -200,10 +199,8 @@ def score_frame_stream(spark: SparkSession, source_dir: str, model: Model, camer
         rows = framed(df, reg, small)
         keep = (F.col("valid") & F.col("registered") & F.col("obs_time").isNotNull()
                 & (F.col("image.width") == width) & (F.col("image.height") == height))
-        rows = rows.withColumn("keep", keep).withColumn(
-            "features", F.when(keep, color_values(F.col("image"))).otherwise(
-                F.array_repeat(F.lit(0), width * height * 3)))
-        scored = model.transform(ml.vectorise(rows))
+        packed = F.when(keep, color_bytes(F.col("image"))).otherwise(F.lit(bytes(width * height * 3)))
+        scored = model.transform(rows.withColumn("keep", keep).withColumn("vec", byte_vector(packed)).drop("image"))
         prob = vector_to_array("probability")
         prob = F.concat(prob, F.array_repeat(F.lit(0.0), F.lit(n_classes) - F.size(prob)))
         out = scored.select("path", "modified_at", "keep", "frame_id", "camera_id", "obs_time",
